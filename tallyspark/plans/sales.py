@@ -116,10 +116,9 @@ def top_customers(customers: DataFrame, order_headers: DataFrame,
             .limit(n))
 
 
-def delayed_orders(order_headers: DataFrame, customers: DataFrame,
-                   threshold_days: int | None = DEFAULT_DELAY_DAYS) -> DataFrame:
-    """Shipped orders whose ship date is more than ``threshold_days`` calendar days
-    after the order date, worst first.
+def delayed_order_rows(order_headers: DataFrame, customers: DataFrame,
+                       threshold_days: int | None = DEFAULT_DELAY_DAYS) -> DataFrame:
+    """Delayed orders without a final sort (usable on a stream as well).
 
     Unshipped orders are never delayed; a null threshold keeps nothing. Orders
     whose customer id matches no customer exactly are dropped.
@@ -138,7 +137,14 @@ def delayed_orders(order_headers: DataFrame, customers: DataFrame,
                     F.to_date("order_date").alias("OrderDate"),
                     F.to_date("shipped_date").alias("ShippedDate"),
                     F.col("DaysToShip"),
-                    F.lit("DELAYED").alias("ShipmentStatus"))
+                    F.lit("DELAYED").alias("ShipmentStatus")))
+
+
+def delayed_orders(order_headers: DataFrame, customers: DataFrame,
+                   threshold_days: int | None = DEFAULT_DELAY_DAYS) -> DataFrame:
+    """Shipped orders whose ship date is more than ``threshold_days`` calendar days
+    after the order date, worst first (ties by OrderID)."""
+    return (delayed_order_rows(order_headers, customers, threshold_days)
             .orderBy(F.col("DaysToShip").desc(), F.col("OrderID").asc()))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,15 +46,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or write intermediate tables put them here so that
     every executor can read them after a failure. The setting is read from the
-    session; it is never invented here.
+    session. Only a local-mode session without the setting (a laptop or a test)
+    gets a fresh scratch folder of its own; a cluster session must name one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return path
+    path = tempfile.mkdtemp(prefix="tallyspark-")
+    spark.sparkContext.setCheckpointDir(path)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

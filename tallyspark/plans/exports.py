@@ -38,7 +38,8 @@ def ingest_rate_payloads(fetches: DataFrame, path: str) -> DataFrame:
     The table at ``path`` is replaced as a whole, so running twice on the same
     input gives the same table. Returns the stored table.
     """
-    write_partitioned_parquet(fetch_rates(fetches), path, "rate_date")
+    # One task, hence one file, per date partition.
+    write_partitioned_parquet(fetch_rates(fetches).repartition("rate_date"), path, "rate_date")
     spark = fetches.sparkSession
     stored = spark.read.schema(RATE_ROWS).parquet(path)
     return stored.select(*RATE_ROWS.fieldNames())

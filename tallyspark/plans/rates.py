@@ -33,6 +33,7 @@ from tallyspark.functions.rates import (CHANGE_PLACES, RATE_PLACES, is_significa
 from tallyspark.operators.lookup import tracked_list
 from tallyspark.operators.snapshots import as_of_dates, date_span, latest_per_key
 from tallyspark.sources.payloads import finite_number, with_payload
+from tallyspark.session import shared_dir
 from tallyspark.sources.tables import load_tables
 
 REPORT_COLUMNS = ["Currency", "Today_Rate_USD", "Yesterday_Rate_USD", "Pct_Change", "Significant"]
@@ -151,14 +152,33 @@ def daily_moves_from(grid: DataFrame) -> DataFrame:
             .withColumn("significant", is_significant("change")))
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored with a reliable checkpoint.
+
+    The rows are cached while the checkpoint writes them, so the input is read
+    a single time; the cache is released once the stored copy exists.
+    """
+    df = df.persist()
+    stored = df.checkpoint(eager=True)
+    df.unpersist()
+    return stored
+
+
 class RateBook:
-    """The shared intermediate tables of the rate reports, built once per input."""
+    """The shared intermediate tables of the rate reports, built once per input.
+
+    The per-date snapshot table (one row per rate_date) feeds every other
+    table here, so it is computed once and stored with a reliable checkpoint
+    in the shared folder: the landed rows are scanned a single time, and a
+    lost executor re-reads the stored table instead of re-running the scan.
+    """
 
     def __init__(self, fetches: DataFrame, tracked: DataFrame,
                  report_dates: DataFrame | None = None):
+        shared_dir(fetches.sparkSession)
         self.fetches = fetches
         self.tracked = tracked
-        self.snaps = snapshots(fetches)
+        self.snaps = stored_once(snapshots(fetches))
         self.rates = snapshot_rates(self.snaps, tracked)
         dates = history_dates(self.snaps) if report_dates is None else report_dates
         self.days = report_days(self.snaps, dates)

@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from tallyspark.functions.rates import (CHANGE_PLACES, RATE_PLACES, is_significant,
                                         pct_change, plain_number, round_exact, yes_no)
 from tallyspark.operators.lookup import tracked_list
+from tallyspark.operators.storage import stored_once
 from tallyspark.operators.snapshots import as_of_dates, date_span, latest_per_key
 from tallyspark.sources.payloads import finite_number, with_payload
-from tallyspark.session import shared_dir
 from tallyspark.sources.tables import load_tables
 
 REPORT_COLUMNS = ["Currency", "Today_Rate_USD", "Yesterday_Rate_USD", "Pct_Change", "Significant"]
@@ -152,18 +152,6 @@ def daily_moves_from(grid: DataFrame) -> DataFrame:
             .withColumn("significant", is_significant("change")))
 
 
-def stored_once(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored with a reliable checkpoint.
-
-    The rows are cached while the checkpoint writes them, so the input is read
-    a single time; the cache is released once the stored copy exists.
-    """
-    df = df.persist()
-    stored = df.checkpoint(eager=True)
-    df.unpersist()
-    return stored
-
-
 class RateBook:
     """The shared intermediate tables of the rate reports, built once per input.
 
@@ -175,7 +163,6 @@ class RateBook:
 
     def __init__(self, fetches: DataFrame, tracked: DataFrame,
                  report_dates: DataFrame | None = None):
-        shared_dir(fetches.sparkSession)
         self.fetches = fetches
         self.tracked = tracked
         self.snaps = stored_once(snapshots(fetches))

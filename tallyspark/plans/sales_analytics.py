@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import calendar_days, month_start
 from tallyspark.functions.money import gross_revenue, line_revenue, to_money
+from tallyspark.operators.storage import stored_once
 from tallyspark.plans.sales import (DEFAULT_DELAY_DAYS, categorised_lines,
                                     customer_order_values, order_revenue)
 from tallyspark.sources.tables import load_tables
@@ -379,6 +380,61 @@ def customers_without_orders(customers: DataFrame, order_headers: DataFrame) ->
             .select("customer_id", "company_name", "country").orderBy("customer_id"))
 
 
+RFM_CUTS = (0.2, 0.4, 0.6, 0.8)  # quintile cut points of each measure
+
+
+def _score(value, cuts, higher_is_better: bool = True):
+    """1..5 by how many quintile cut points ``value`` exceeds (reversed for recency)."""
+    above = sum(F.when(value > cuts[i], 1).otherwise(0) for i in range(len(RFM_CUTS)))
+    score = above + F.lit(1)
+    return (score if higher_is_better else F.lit(6) - score).cast("int")
+
+
+def customer_rfm_segments(customers: DataFrame, order_headers: DataFrame,
+                          order_details: DataFrame) -> DataFrame:
+    """Segment customers by recency, order frequency and lifetime value.
+
+    Each measure is scored 1 to 5 against quintile cut points estimated over all
+    customers with ``percentile_approx`` (one small aggregate, no global sort);
+    recency counts days from the last order to the day after the latest order
+    in the book. Segments: champions (all three scores 4+), loyal (frequency
+    4+), big_spenders (value 4+), new (recent, few orders), at_risk (not
+    recent, several orders), hibernating (not recent, few orders), regular.
+    """
+    values = customer_order_values(customers, order_headers, order_details)
+    as_of = order_headers.select(F.date_add(F.to_date(F.max("order_date")), 1)).scalar()
+    measures = values.select(
+        F.col("customer_id").alias("CustomerID"),
+        F.datediff(as_of, F.to_date("last_order_ts")).alias("recency_days"),
+        F.col("n_orders").alias("frequency"),
+        F.col("value").alias("exact"))
+    # One row per customer, used twice (cut points, then scores): store it once.
+    measures = stored_once(measures)
+    probs = F.array(*[F.lit(p) for p in RFM_CUTS])
+    cuts = measures.agg(F.struct(
+        F.percentile_approx("recency_days", probs, 10000).alias("r"),
+        F.percentile_approx("frequency", probs, 10000).alias("f"),
+        F.percentile_approx(F.col("exact").cast("double"), probs, 10000).alias("m"))).scalar()
+    r_cuts = [cuts["r"][i] for i in range(len(RFM_CUTS))]
+    f_cuts = [cuts["f"][i] for i in range(len(RFM_CUTS))]
+    m_cuts = [cuts["m"][i] for i in range(len(RFM_CUTS))]
+    scored = measures.select(
+        "CustomerID", "recency_days", "frequency",
+        to_money("exact", what="monetary").alias("monetary"),
+        _score(F.col("recency_days"), r_cuts, higher_is_better=False).alias("r_score"),
+        _score(F.col("frequency"), f_cuts).alias("f_score"),
+        _score(F.coalesce(F.col("exact").cast("double"), F.lit(0.0)), m_cuts).alias("m_score"))
+    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
+    segment = (F.when((r >= 4) & (f >= 4) & (m >= 4), "champions")
+               .when(f >= 4, "loyal")
+               .when(m >= 4, "big_spenders")
+               .when((r >= 4) & (f <= 2), "new")
+               .when((r <= 2) & (f >= 3), "at_risk")
+               .when((r <= 2) & (f <= 2), "hibernating")
+               .otherwise("regular"))
+    return scored.withColumn("segment", segment).orderBy("CustomerID")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
@@ -491,3 +547,8 @@ def orders_without_lines_job(spark: SparkSession, root: str) -> DataFrame:
 def customers_without_orders_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return customers_without_orders(t.customers, t.order_headers)
+
+
+def customer_rfm_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return customer_rfm_segments(t.customers, t.order_headers, t.order_details)

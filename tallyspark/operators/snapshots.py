@@ -41,25 +41,32 @@ def date_span(dates: DataFrame, column: str, name: str = "day",
 
 
 def as_of_dates(wanted: DataFrame, wanted_col: str, snapshot_dates: DataFrame,
-                snapshot_col: str, out_col: str = "snapshot_date") -> DataFrame:
+                snapshot_col: str, out_col: str = "snapshot_date",
+                offsets: dict[str, int] | None = None) -> DataFrame:
     """For each distinct wanted date, the latest snapshot date on or before it.
 
-    ``out_col`` is null when no snapshot date precedes the wanted date. A
-    snapshot date is found whatever its content; callers decide what a failed
-    snapshot means.
+    ``offsets`` maps output columns to a number of days to look back first:
+    ``{"today": 0, "yesterday": 1}`` gives the latest snapshot on or before the
+    date and on or before the day before, in the same single pass. Without it
+    the one output column is ``out_col``. A result is null when no snapshot
+    date precedes. Snapshot content is not looked at; callers decide what a
+    failed snapshot means.
     """
+    offsets = offsets or {out_col: 0}
     marks = (wanted.select(F.col(wanted_col).alias("_day"),
                            F.lit(None).cast("date").alias("_snap"))
              .unionByName(snapshot_dates.select(F.col(snapshot_col).alias("_day"),
                                                 F.col(snapshot_col).alias("_snap")))
-             .distinct())
-    # One ordered pass over distinct dates; on a tie the snapshot row sorts first
-    # so that a wanted date with its own snapshot resolves to itself.
-    running = Window.orderBy(F.col("_day"), F.col("_snap").asc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    resolved = marks.withColumn("_found", F.last("_snap", ignorenulls=True).over(running))
+             .distinct()
+             .withColumn("_n", F.unix_date("_day")))
+    # One ordered pass over distinct dates. Range frames make every row of one
+    # day a peer, so a wanted date with its own snapshot resolves to itself.
+    found = {name: F.last("_snap", ignorenulls=True).over(
+        Window.orderBy("_n").rangeBetween(Window.unboundedPreceding, -back))
+        for name, back in offsets.items()}
+    resolved = marks.select("_day", "_snap", *[col.alias(name) for name, col in found.items()])
     return (resolved.where(F.col("_snap").isNull())
-            .select(F.col("_day").alias(wanted_col), F.col("_found").alias(out_col)))
+            .select(F.col("_day").alias(wanted_col), *offsets))
 
 
 def previous_day(col) -> Column:

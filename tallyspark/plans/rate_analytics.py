@@ -17,6 +17,7 @@ from tallyspark.functions.money import line_revenue, to_money
 from tallyspark.functions.rates import CHANGE_PLACES, round_exact
 from tallyspark.operators.lookup import tracked_list
 from tallyspark.operators.snapshots import as_of_dates, latest_per_key
+from tallyspark.operators.storage import stored_once
 from tallyspark.plans.rates import RateBook, history_dates, report_days, snapshots
 from tallyspark.sources.payloads import (distinct_fetches, fetch_rates, finite_number,
                                          with_payload)
@@ -248,14 +249,17 @@ def order_values_as_of_rate(order_details: DataFrame, order_headers: DataFrame,
                  .join(order_headers.select("order_id",
                                             F.to_date("order_date").alias("order_day")),
                        "order_id"))
-    snaps = snapshots(fetches)
-    days = per_order.select("order_day").distinct()
+    snaps = stored_once(snapshots(fetches))
+    # Distinct order days straight from the headers: one row per calendar day.
+    days = order_headers.select(F.to_date("order_date").alias("order_day")).distinct()
     found = as_of_dates(days, "order_day", snaps.select("rate_date"), "rate_date")
     rate_of = snaps.select(F.col("rate_date").alias("snapshot_date"),
                            F.when(~F.col("failed"), finite_number(
                                F.try_element_at(F.col("entries"), F.lit(currency))))
                            .alias("eur_rate"))
-    day_rates = found.join(rate_of, "snapshot_date", "left")
+    # One row per calendar day of the order history: bounded by the calendar,
+    # not by the number of orders, so it is shipped to every task.
+    day_rates = F.broadcast(found.join(rate_of, "snapshot_date", "left"))
     revenue = to_money("exact", what="order_revenue")
     return (per_order.join(day_rates, "order_day", "left")
             .select("order_id", revenue.alias("order_revenue"), "snapshot_date", "eur_rate",

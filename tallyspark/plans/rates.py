@@ -104,24 +104,18 @@ def report_days(snaps: DataFrame, report_dates: DataFrame) -> DataFrame:
     yesterday_date, yesterday_fetch_id, yesterday_failed, yesterday_error, ok.
     """
     dates = report_dates.select("report_date").distinct()
-    wanted = dates.select(F.col("report_date").alias("d")).unionByName(
-        dates.select(F.date_sub("report_date", 1).alias("d")))
-    found = as_of_dates(wanted, "d", snaps.select("rate_date"), "rate_date")
+    found = as_of_dates(dates, "report_date", snaps.select("rate_date"), "rate_date",
+                        offsets={"today_date": 0, "yesterday_date": 1})
     info = snaps.select("rate_date", "fetch_id", "failed", "error")
 
     def side(prefix: str) -> DataFrame:
-        joined = found.join(info, found["snapshot_date"] == info["rate_date"], "left")
-        return joined.select(F.col("d").alias(f"{prefix}_key"),
-                             F.col("snapshot_date").alias(f"{prefix}_date"),
-                             F.col("fetch_id").alias(f"{prefix}_fetch_id"),
-                             F.col("failed").alias(f"{prefix}_failed"),
-                             F.col("error").alias(f"{prefix}_error"))
-
-    today, yesterday = side("today"), side("yesterday")
-    days = (dates.join(today, dates["report_date"] == today["today_key"], "left")
-            .join(yesterday, F.date_sub(dates["report_date"], 1) == yesterday["yesterday_key"],
-                  "left")
-            .drop("today_key", "yesterday_key"))
+        return info.select(F.col("rate_date").alias(f"{prefix}_date"),
+                           F.col("fetch_id").alias(f"{prefix}_fetch_id"),
+                           F.col("failed").alias(f"{prefix}_failed"),
+                           F.col("error").alias(f"{prefix}_error"))
+
+    days = (found.join(side("today"), "today_date", "left")
+            .join(side("yesterday"), "yesterday_date", "left"))
     ok = (F.col("today_date").isNotNull() & ~F.col("today_failed")
           & F.col("yesterday_date").isNotNull() & ~F.col("yesterday_failed"))
     return days.withColumn("ok", F.coalesce(ok, F.lit(False)))
@@ -199,7 +193,15 @@ def significant_moves(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
 
 
 def _single_date(fetches: DataFrame, report_date) -> DataFrame:
-    return fetches.limit(1).select(_date(report_date).alias("report_date"))
+    """A one-row table of the report date.
+
+    It is a local relation rather than a literal column, so the optimizer keeps
+    the later joins on it as equality joins instead of folding them into
+    nested-loop joins.
+    """
+    if isinstance(report_date, str):
+        report_date = dt.date.fromisoformat(report_date)
+    return fetches.sparkSession.createDataFrame([(report_date,)], "report_date date")
 
 
 def rate_report(fetches: DataFrame, tracked: DataFrame, report_date) -> DataFrame:

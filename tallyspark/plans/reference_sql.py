@@ -338,3 +338,21 @@ SELECT CAST(o.order_date AS DATE) AS order_day, count(*) AS n_lines,
 FROM order_details d JOIN order_headers o ON o.order_id = d.order_id
 GROUP BY 1 ORDER BY 1
 """
+
+CUSTOMER_REVENUE_PARETO = f"""
+WITH v AS (
+  SELECT c.customer_id, sum({_LINE}) AS value
+  FROM customers c
+  JOIN order_headers o ON o.customer_id = c.customer_id
+  JOIN order_details d ON d.order_id = o.order_id
+  GROUP BY c.customer_id),
+t AS (SELECT sum(value) AS total FROM v)
+SELECT row_number() OVER (ORDER BY value DESC NULLS LAST, customer_id) AS position,
+       customer_id AS CustomerID, {_money("value")} AS LifetimeOrderValue,
+       CASE WHEN t.total IS NULL OR t.total = 0 THEN NULL
+            ELSE CAST(coalesce(sum(value) OVER (ORDER BY value DESC NULLS LAST, customer_id
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                               0) AS DOUBLE) / CAST(t.total AS DOUBLE) END AS cumulative_share
+FROM v, t
+ORDER BY position
+"""

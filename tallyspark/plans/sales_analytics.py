@@ -131,25 +131,54 @@ def product_rank_within_category(order_details: DataFrame, products: DataFrame,
             .orderBy("CategoryName", "rank", "product_id"))
 
 
+PARETO_BUCKETS = 1000
+
+
 def customer_revenue_pareto(customers: DataFrame, order_headers: DataFrame,
                             order_details: DataFrame) -> DataFrame:
     """Customers by lifetime value with their cumulative share of all customer revenue.
 
-    The running sum needs one global order; it runs over one row per customer,
-    after all line work has been aggregated away.
+    A running sum over every customer would need one global ordered window,
+    that is one task. Instead customers are cut into value buckets by
+    approximate quantiles (equal values always share a bucket and buckets are
+    ordered by value), the bucket totals get a small prefix sum, and each
+    bucket's own running sum is a window over that bucket only. Positions and
+    shares are exact; only the bucket sizes are approximate.
     """
-    values = customer_order_values(customers, order_headers, order_details).select(
-        "customer_id", "value")
-    order = Window.orderBy(F.col("value").desc_nulls_last(), F.col("customer_id"))
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("value").over(Window.partitionBy())
-    cumulative = F.coalesce(F.sum("value").over(running), F.lit(0).cast("decimal(38,8)"))
+    values = stored_once(customer_order_values(customers, order_headers, order_details)
+                         .select(F.col("customer_id").alias("CustomerID"), "value"))
+    as_double = F.col("value").cast("double")
+    probs = F.array(*[F.lit(i / PARETO_BUCKETS) for i in range(1, PARETO_BUCKETS)])
+    cuts = values.agg(F.percentile_approx(as_double, probs, 10 * PARETO_BUCKETS)).scalar()
+    # Bucket 0 holds the largest values; customers without a priced line come last.
+    bucket = F.when(F.col("value").isNull(), F.lit(PARETO_BUCKETS)).otherwise(
+        F.size(F.filter("cuts", lambda c: c > as_double)))
+    placed = values.withColumn("cuts", cuts).withColumn("bucket", bucket).drop("cuts")
+    totals = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"),
+                                          F.sum("value").alias("bucket_value"))
+    # At most PARETO_BUCKETS + 1 rows: the prefix sums are a tiny ordered window.
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(totals.select(
+        "bucket",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
+        F.coalesce(F.sum("bucket_value").over(before), F.lit(0).cast("decimal(38,8)"))
+        .alias("value_before")))
+    total = values.agg(F.sum("value")).scalar()
+    in_bucket = Window.partitionBy("bucket").orderBy(F.col("value").desc_nulls_last(),
+                                                      F.col("CustomerID"))
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = placed.select("bucket", "CustomerID", "value",
+                           F.row_number().over(in_bucket).alias("k"),
+                           F.coalesce(F.sum("value").over(running),
+                                      F.lit(0).cast("decimal(38,8)")).alias("run"))
+    cumulative = F.col("value_before") + F.col("run")
     share = F.when(total.isNull() | (total == 0), F.lit(None)).otherwise(
         cumulative.cast("double") / total.cast("double"))
-    return (values.select(F.row_number().over(order).cast("bigint").alias("position"),
-                          F.col("customer_id").alias("CustomerID"),
-                          to_money("value", what="LifetimeOrderValue").alias("LifetimeOrderValue"),
-                          share.alias("cumulative_share"))
+    return (ranked.join(offsets, "bucket")
+            .select((F.col("rows_before") + F.col("k")).cast("bigint").alias("position"),
+                    "CustomerID",
+                    to_money("value", what="LifetimeOrderValue").alias("LifetimeOrderValue"),
+                    share.alias("cumulative_share"))
             .orderBy("position"))
 
 
@@ -260,13 +289,34 @@ def median_days_to_ship_by_month(order_headers: DataFrame) -> DataFrame:
 
 
 def repeat_order_intervals(order_headers: DataFrame) -> DataFrame:
-    """Days between each order and the same customer's previous order."""
-    order = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
+    """Days between each order and the same customer's previous order.
+
+    A window over a whole customer would put a very large account into one
+    task. Orders are instead windowed per customer and order day; the first
+    order of each day takes the last order of the customer's previous ordering
+    day, found by a window over one row per customer-day (bounded by the
+    calendar).
+    """
     orders = (order_headers.where(F.col("customer_id").isNotNull())
               .select("order_id", "customer_id", "order_date",
-                      F.lag("order_id").over(order).alias("previous_order_id"),
-                      F.lag("order_date").over(order).alias("previous_date")))
-    return (orders.where(F.col("previous_order_id").isNotNull())
+                      F.to_date("order_date").alias("day")))
+    in_day = Window.partitionBy("customer_id", "day").orderBy("order_date", "order_id")
+    within = orders.select("order_id", "customer_id", "order_date", "day",
+                           F.lag("order_id").over(in_day).alias("previous_order_id"),
+                           F.lag("order_date").over(in_day).alias("previous_date"))
+    last_of_day = (orders.groupBy("customer_id", "day")
+                   .agg(F.max_by(F.struct("order_id", "order_date"),
+                                 F.struct("order_date", "order_id")).alias("last")))
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    day_before = last_of_day.select("customer_id", "day",
+                                    F.lag("last").over(by_day).alias("before"))
+    firsts = (within.where(F.col("previous_order_id").isNull())
+              .join(day_before, ["customer_id", "day"])
+              .select("order_id", "customer_id", "order_date",
+                      F.col("before.order_id").alias("previous_order_id"),
+                      F.col("before.order_date").alias("previous_date")))
+    rest = within.where(F.col("previous_order_id").isNotNull()).drop("day")
+    return (rest.unionByName(firsts).where(F.col("previous_order_id").isNotNull())
             .select("order_id", "customer_id", "previous_order_id",
                     calendar_days("previous_date", "order_date").alias("days_since_previous"))
             .orderBy("order_id"))

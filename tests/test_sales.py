@@ -126,6 +126,8 @@ REFERENCE = {
                               reference_sql.RUNNING_DAILY_REVENUE),
     "category_revenue_yoy": (sales_analytics.category_revenue_yoy_job,
                              reference_sql.CATEGORY_REVENUE_YOY),
+    "customer_revenue_pareto": (sales_analytics.customer_revenue_pareto_job,
+                                reference_sql.CUSTOMER_REVENUE_PARETO),
     "repeat_order_intervals": (sales_analytics.repeat_order_intervals_job,
                                reference_sql.REPEAT_ORDER_INTERVALS),
     "median_days_to_ship_by_month": (sales_analytics.median_days_to_ship_by_month_job,

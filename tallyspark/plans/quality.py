@@ -9,6 +9,7 @@ breaks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,18 +73,19 @@ def write_order_line_quarantine(order_details: DataFrame, order_headers: DataFra
     """Write valid lines to ``clean_path`` and failing lines with their reason
     to ``quarantine_path`` (both Parquet, replaced on each run).
 
-    The classification is written once to the clean table's staging area and
-    both outputs are split from that stored copy, so the inputs are read once
-    and a lost executor recomputes only its own task.
+    The classification is kept in memory and on local disk while both outputs
+    are written, so the joins that check each line run once; a lost executor
+    only recomputes its own partitions.
     """
-    classified = classify_order_lines(order_details, order_headers, products)
-    staged = clean_path.rstrip("/") + "_classified"
-    classified.write.mode("overwrite").parquet(staged)
-    stored = classified.sparkSession.read.parquet(staged)
-    stored.where(F.col("reason").isNull()).drop("reason") \
-        .write.mode("overwrite").parquet(clean_path)
-    stored.where(F.col("reason").isNotNull()) \
-        .write.mode("overwrite").parquet(quarantine_path)
+    classified = classify_order_lines(order_details, order_headers, products).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        classified.where(F.col("reason").isNull()).drop("reason") \
+            .write.mode("overwrite").parquet(clean_path)
+        classified.where(F.col("reason").isNotNull()) \
+            .write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        classified.unpersist()
     return clean_path, quarantine_path
 
 

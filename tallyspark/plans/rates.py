@@ -91,10 +91,15 @@ def rates_as_of(fetches: DataFrame) -> DataFrame:
         "calendar_date", "snapshot_date", "fetch_id", "failed")
 
 
-def history_dates(snaps: DataFrame) -> DataFrame:
-    """Report dates of a whole history: each date after the earliest rate_date
-    through the latest."""
-    return date_span(snaps, "rate_date", "report_date", skip_first=True)
+def history_dates(snaps: DataFrame, start=None, end=None) -> DataFrame:
+    """Report dates of a history: each date after the earliest rate_date through
+    the latest, optionally limited to ``start`` .. ``end`` (inclusive)."""
+    dates = date_span(snaps, "rate_date", "report_date", skip_first=True)
+    if start is not None:
+        dates = dates.where(F.col("report_date") >= _date(start))
+    if end is not None:
+        dates = dates.where(F.col("report_date") <= _date(end))
+    return dates
 
 
 def report_days(snaps: DataFrame, report_dates: DataFrame) -> DataFrame:
@@ -156,12 +161,13 @@ class RateBook:
     """
 
     def __init__(self, fetches: DataFrame, tracked: DataFrame,
-                 report_dates: DataFrame | None = None):
+                 report_dates: DataFrame | None = None, start=None, end=None):
         self.fetches = fetches
         self.tracked = tracked
         self.snaps = stored_once(snapshots(fetches))
         self.rates = snapshot_rates(self.snaps, tracked)
-        dates = history_dates(self.snaps) if report_dates is None else report_dates
+        dates = (history_dates(self.snaps, start, end) if report_dates is None
+                 else report_dates)
         self.days = report_days(self.snaps, dates)
         self.grid = currency_grid(self.days, self.rates, tracked)
         self.moves = daily_moves_from(self.grid)
@@ -179,15 +185,19 @@ def format_report(moves: DataFrame, with_date: bool = True) -> DataFrame:
     return moves.select(*cols, "position")
 
 
-def rate_history(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The daily report of every date of the history, in date and position order."""
-    book = RateBook(fetches, tracked)
+def rate_history(fetches: DataFrame, tracked: DataFrame, start=None, end=None) -> DataFrame:
+    """The daily report of every date of the history, in date and position order.
+
+    ``start`` and ``end`` limit the report dates; the day before ``start``
+    still serves as the first date's yesterday.
+    """
+    book = RateBook(fetches, tracked, start=start, end=end)
     return (format_report(book.moves).orderBy("report_date", "position").drop("position"))
 
 
-def significant_moves(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
+def significant_moves(fetches: DataFrame, tracked: DataFrame, start=None, end=None) -> DataFrame:
     """Report rows whose unrounded move is above the threshold."""
-    book = RateBook(fetches, tracked)
+    book = RateBook(fetches, tracked, start=start, end=end)
     return (format_report(book.moves.where(F.col("significant")))
             .orderBy("report_date", "position").drop("position"))
 
@@ -252,9 +262,9 @@ def error_rows(book: RateBook) -> DataFrame:
             .unionByName(missing))
 
 
-def rate_errors(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Error records of every report date of the history."""
-    book = RateBook(fetches, tracked)
+def rate_errors(fetches: DataFrame, tracked: DataFrame, start=None, end=None) -> DataFrame:
+    """Error records of every report date of the history (or of start .. end)."""
+    book = RateBook(fetches, tracked, start=start, end=end)
     return error_rows(book).orderBy("report_date", "seq").drop("seq")
 
 
@@ -268,9 +278,9 @@ def _ordered(key: str, value: str) -> Column:
     return F.transform(pairs, lambda p: p["v"])
 
 
-def run_summary(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
-    """One status line per report date of the history."""
-    book = RateBook(fetches, tracked)
+def run_summary(fetches: DataFrame, tracked: DataFrame, start=None, end=None) -> DataFrame:
+    """One status line per report date of the history (or of start .. end)."""
+    book = RateBook(fetches, tracked, start=start, end=end)
     written = _written(book.moves)
     errors = (error_rows(book).groupBy("report_date")
               .agg(_ordered("seq", "message").alias("messages")))

@@ -199,3 +199,21 @@ def test_streak_lengths_add_up(spark):
     streaks = rate_analytics.significant_move_streaks(t.rate_fetches, t.tracked_currencies)
     n_sig = rates.significant_moves(t.rate_fetches, t.tracked_currencies).count()
     assert sum(r.n_days for r in streaks.collect()) == n_sig
+
+
+def test_history_range_equals_slice_of_whole_history(spark):
+    t = load_tables(spark, data_dir("sf0.01"))
+    start, end = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
+    part = [tuple(r) for r in rates.rate_history(t.rate_fetches, t.tracked_currencies,
+                                                 start, end).collect()]
+    whole = [tuple(r) for r in rates.rate_history(t.rate_fetches, t.tracked_currencies).collect()
+             if start <= r.report_date <= end]
+    assert part == whole and part
+
+
+def test_results_survive_repartitioning(spark):
+    t = load_tables(spark, data_dir("sf0.01"))
+    shuffled = t.rate_fetches.repartition(7, "fetch_id")
+    a = [tuple(r) for r in rates.run_summary(t.rate_fetches, t.tracked_currencies).collect()]
+    b = [tuple(r) for r in rates.run_summary(shuffled, t.tracked_currencies).collect()]
+    assert a == b

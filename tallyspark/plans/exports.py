@@ -15,8 +15,8 @@ from tallyspark.plans.rates import (DEFAULT_REPORT_DATE, RateBook, _date, _singl
                                     format_report, render_report)
 from tallyspark.session import new_run_dir
 from tallyspark.sources.payloads import fetch_rates, quarantined_fetches
-from tallyspark.sources.sinks import (write_history_csv, write_partitioned_parquet,
-                                      write_report_csv)
+from tallyspark.sources.sinks import (one_file_per_value, write_history_csv,
+                                      write_partitioned_parquet, write_report_csv)
 from tallyspark.sources.tables import load_tables
 
 RATE_ROWS = T.StructType([
@@ -39,7 +39,8 @@ def ingest_rate_payloads(fetches: DataFrame, path: str) -> DataFrame:
     input gives the same table. Returns the stored table.
     """
     # One task, hence one file, per date partition.
-    write_partitioned_parquet(fetch_rates(fetches).repartition("rate_date"), path, "rate_date")
+    write_partitioned_parquet(one_file_per_value(fetch_rates(fetches), "rate_date"), path,
+                              "rate_date")
     spark = fetches.sparkSession
     stored = spark.read.schema(RATE_ROWS).parquet(path)
     return stored.select(*RATE_ROWS.fieldNames())

@@ -13,6 +13,17 @@ from pyspark.sql import DataFrame
 CSV_OPTIONS = {"header": "true", "lineSep": "\r\n", "encoding": "UTF-8", "quoteAll": "false"}
 
 
+def one_file_per_value(df: DataFrame, column: str) -> DataFrame:
+    """Hash-partition ``df`` on ``column`` so that each value is written by one task.
+
+    Every value then becomes exactly one file. Using a few tasks per core
+    (rather than the shuffle default, which adaptive execution would coalesce)
+    keeps file creation for many small partitions spread over the cluster.
+    """
+    tasks = max(1, df.sparkSession.sparkContext.defaultParallelism) * 4
+    return df.repartition(tasks, column)
+
+
 def write_report_csv(rendered: DataFrame, path: str, order_by: str = "position") -> None:
     """Write one report's rows, in ``order_by`` order, as a single CSV file under ``path``.
 
@@ -28,7 +39,7 @@ def write_history_csv(rendered: DataFrame, root: str, order_by: str = "position"
     Only the dates present in ``rendered`` are replaced. Each date's rows are
     written by one task, in ``order_by`` order.
     """
-    (rendered.repartition("report_date")
+    (one_file_per_value(rendered, "report_date")
      .sortWithinPartitions("report_date", order_by).drop(order_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_OPTIONS).partitionBy("report_date").csv(root))

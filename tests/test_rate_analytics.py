@@ -229,3 +229,57 @@ def test_model_summary_counts_agree_with_history(spark, folder):
     rows, errors, summary = history(_rows(folder, "rate_fetches"),
                                     _rows(folder, "tracked_currencies"))
     assert sum(s[2] for s in summary) == len(rows)
+
+
+def test_refetch_conflicts_latency_and_monthly_summary(spark, folder):
+    fetches, tracked = _rows(folder, "rate_fetches"), _rows(folder, "tracked_currencies")
+    unique = _distinct(fetches)
+    t = load_tables(spark, data_dir(folder))
+
+    values = defaultdict(list)
+    for r in unique:
+        reason, received = classify(r["body"], r["error"])
+        if reason is None:
+            for code, rate in received.items():
+                values[(r["rate_date"], code)].append(rate)
+    want = {}
+    for key, vs in values.items():
+        if len(vs) >= 2 and min(vs) != max(vs):
+            lo, hi = min(vs), max(vs)
+            want[key] = (len(vs), lo, hi, None if lo == 0 else (hi - lo) / abs(lo) * 100)
+    got = {(r.rate_date, r.currency): (r.n_fetches, r.min_rate, r.max_rate, r.spread_pct)
+           for r in rate_analytics.snapshot_refetch_conflicts(t.rate_fetches).collect()}
+    assert got.keys() == want.keys()
+    for key, (n, lo, hi, spread) in want.items():
+        assert got[key][:3] == (n, lo, hi)
+        assert (spread is None and got[key][3] is None) or math.isclose(got[key][3], spread,
+                                                                         rel_tol=1e-12)
+
+    hours = defaultdict(list)
+    for r in unique:
+        midnight = dt.datetime.combine(r["rate_date"], dt.time())
+        hours[r["rate_date"].replace(day=1)].append(
+            (r["fetched_at"] - midnight) / dt.timedelta(hours=1))
+    got = {r.month: r for r in rate_analytics.snapshot_fetch_latency(t.rate_fetches).collect()}
+    assert got.keys() == hours.keys()
+    for month, hs in hours.items():
+        r = got[month]
+        assert (r.n_fetches, r.n_over_24h) == (len(hs), sum(h > 24 for h in hs))
+        assert math.isclose(r.avg_hours, sum(hs) / len(hs), rel_tol=1e-9)
+        assert math.isclose(r.max_hours, max(hs), rel_tol=1e-12)
+
+    snaps = snapshots(fetches)
+    per_month = defaultdict(list)
+    for day in sorted(snaps):
+        rates_ = tracked_rates(snaps[day], tracked)
+        if rates_ is not None:
+            for code, rate in rates_.items():
+                per_month[(day.replace(day=1), code)].append(rate)
+    got = {(r.month, r.currency): r for r in
+           rate_analytics.monthly_rate_summary(t.rate_fetches, t.tracked_currencies).collect()}
+    assert got.keys() == per_month.keys()
+    for key, vs in per_month.items():
+        r = got[key]
+        assert (r.n_days, r.min_rate, r.max_rate, r.first_rate, r.last_rate) == \
+            (len(vs), min(vs), max(vs), vs[0], vs[-1])
+        assert math.isclose(r.avg_rate, sum(vs) / len(vs), rel_tol=1e-12)

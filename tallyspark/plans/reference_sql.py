@@ -356,3 +356,26 @@ SELECT row_number() OVER (ORDER BY value DESC NULLS LAST, customer_id) AS positi
 FROM v, t
 ORDER BY position
 """
+
+CATEGORY_REVENUE_SHARE = f"""
+WITH r AS (
+  SELECT c.category_name AS CategoryName, sum({_LINE}) AS exact
+  {_CATEGORISED}
+  GROUP BY 1),
+t AS (SELECT sum(exact) AS total FROM r)
+SELECT CategoryName, {_money("exact")} AS revenue,
+       CASE WHEN t.total IS NULL OR t.total = 0 THEN NULL
+            ELSE CAST(exact AS DOUBLE) / CAST(t.total AS DOUBLE) END AS share
+FROM r, t
+ORDER BY revenue DESC NULLS LAST, CategoryName
+"""
+
+CATEGORY_NAME_COLLISIONS = r"""
+SELECT lower(regexp_replace(category_name, '^\s+|\s+$', '', 'g')) AS folded_name,
+       list(category_id ORDER BY category_id) AS category_ids,
+       CAST(count(DISTINCT category_name) AS INTEGER) AS n_spellings
+FROM categories
+GROUP BY 1
+HAVING count(DISTINCT category_id) >= 2
+ORDER BY 1
+"""

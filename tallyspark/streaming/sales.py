@@ -84,8 +84,8 @@ def daily_revenue_stream(spark: SparkSession, lines_dir: str, headers_dir: str,
     order days under its own batch id, then recomputes only the days it
     touched: days of new headers and days of orders that received new lines.
     A line that lands before its header is kept and counted once the header
-    arrives. The per-day table is partitioned by order_day and rewritten
-    partition by partition.
+    arrives. The per-day table is partitioned by order month; a batch rewrites
+    only the months holding days it touched.
     """
     lines = spark.readStream.schema(ORDER_DETAILS).parquet(lines_dir).select(
         "order_id", line_revenue().alias("revenue"), F.lit(1).alias("n_lines"),
@@ -111,14 +111,15 @@ def daily_revenue_stream(spark: SparkSession, lines_dir: str, headers_dir: str,
                           .select("order_id")
                           .unionByName(session.read.parquet(f"{days_path}/batch_id={batch_id}")
                                        .select("order_id")).distinct())
-        touched_days = days.join(touched_orders, "order_id", "left_semi").select(
-            "order_day").distinct()
-        per_day = (days.join(touched_days, "order_day", "left_semi")
+        touched = (days.join(touched_orders, "order_id", "left_semi")
+                   .select(F.trunc("order_day", "month").alias("order_month")).distinct())
+        per_day = (days.withColumn("order_month", F.trunc("order_day", "month"))
+                   .join(touched, "order_month", "left_semi")
                    .join(parts, "order_id")
-                   .groupBy("order_day")
+                   .groupBy("order_month", "order_day")
                    .agg(F.sum("n_lines").alias("n_lines"), F.sum("revenue").alias("exact")))
         (per_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_day").parquet(result_path))
+         .partitionBy("order_month").parquet(result_path))
 
     writer = (arrivals.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -129,6 +130,6 @@ def daily_revenue_stream(spark: SparkSession, lines_dir: str, headers_dir: str,
 def read_daily_revenue(spark: SparkSession, work_dir: str) -> DataFrame:
     """The streamed daily revenue: order_day, n_lines, revenue decimal(12,2)."""
     stored = spark.read.parquet(f"{work_dir}/daily_revenue")
-    return (stored.select(F.col("order_day").cast("date"), "n_lines",
+    return (stored.select("order_day", "n_lines",
                           to_money("exact", what="revenue").alias("revenue"))
             .orderBy("order_day"))

@@ -27,7 +27,7 @@ def order_baskets(order_details: DataFrame) -> DataFrame:
 def frequent_product_sets(order_details: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Every product set contained in at least ``min_support`` of all orders."""
     baskets = order_baskets(order_details)
-    n_orders = order_details.select(F.count_distinct("order_id")).scalar()
+    n_orders = baskets.select(F.count(F.lit(1))).scalar()
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
     return (model.freqItemsets
             .select(F.array_sort("items").alias("items"), F.col("freq").alias("n_orders"))
@@ -41,8 +41,7 @@ def product_pairs_in_orders(order_details: DataFrame) -> DataFrame:
     a = pairs_of.select("order_id", F.col("product_id").alias("product_a"))
     b = pairs_of.select("order_id", F.col("product_id").alias("product_b"))
     return (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
-            .orderBy("product_a", "product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
 
 
 def frequent_product_sets_job(spark: SparkSession, root: str) -> DataFrame:

@@ -115,8 +115,7 @@ def repeated_order_lines(order_details: DataFrame) -> DataFrame:
     every other column are copies.
     """
     return (order_details.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1)
-            .orderBy(*LINE_COLUMNS))
+            .where(F.col("copies") > 1))
 
 
 def customer_key_near_matches(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
@@ -129,8 +128,7 @@ def customer_key_near_matches(order_headers: DataFrame, customers: DataFrame) ->
     folded = customers.select("customer_id", fold_key("customer_id").alias("fold"))
     return (unmatched.withColumn("fold", fold_key("order_customer_id"))
             .join(folded, "fold")
-            .select("order_customer_id", "customer_id", "n_orders")
-            .orderBy("order_customer_id", "customer_id"))
+            .select("order_customer_id", "customer_id", "n_orders"))
 
 
 def category_name_collisions(categories: DataFrame) -> DataFrame:

@@ -263,8 +263,7 @@ def order_values_as_of_rate(order_details: DataFrame, order_headers: DataFrame,
     revenue = to_money("exact", what="order_revenue")
     return (per_order.join(day_rates, "order_day", "left")
             .select("order_id", revenue.alias("order_revenue"), "snapshot_date", "eur_rate",
-                    (revenue.cast("double") * F.col("eur_rate")).alias("value_eur"))
-            .orderBy("order_id"))
+                    (revenue.cast("double") * F.col("eur_rate")).alias("value_eur")))
 
 
 # ---------------------------------------------------------------------------

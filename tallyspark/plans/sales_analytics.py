@@ -5,7 +5,9 @@ rounded once, after summing. Plans follow the same rules as the core reports:
 lines are pre-aggregated on the join key before any shuffle join, fixed-size
 dimensions (products, categories) are joined map-side, and rankings use
 window functions whose ``row_number() <= n`` filter Spark turns into a
-per-partition group limit before the shuffle.
+per-partition group limit before the shuffle. Results with one row per order
+or customer come unsorted unless their order is part of the result: a global
+sort of such outputs is a full extra shuffle that callers rarely need.
 """
 
 from __future__ import annotations
@@ -247,8 +249,7 @@ def customer_order_stats(order_headers: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("shipped_date").isNull(), 1).otherwise(0))
                  .cast("bigint").alias("n_unshipped"),
                  F.to_date(F.min("order_date")).alias("first_order_date"),
-                 F.to_date(F.max("order_date")).alias("last_order_date"))
-            .orderBy("customer_id"))
+                 F.to_date(F.max("order_date")).alias("last_order_date")))
 
 
 def revenue_rollup_category_product(order_details: DataFrame, products: DataFrame,
@@ -318,8 +319,7 @@ def repeat_order_intervals(order_headers: DataFrame) -> DataFrame:
     rest = within.where(F.col("previous_order_id").isNotNull()).drop("day")
     return (rest.unionByName(firsts).where(F.col("previous_order_id").isNotNull())
             .select("order_id", "customer_id", "previous_order_id",
-                    calendar_days("previous_date", "order_date").alias("days_since_previous"))
-            .orderBy("order_id"))
+                    calendar_days("previous_date", "order_date").alias("days_since_previous")))
 
 
 def customer_cohort_retention(order_headers: DataFrame) -> DataFrame:
@@ -350,8 +350,7 @@ def order_totals(order_details: DataFrame) -> DataFrame:
     """Discounted revenue, line count and units of every order that has lines."""
     return (order_revenue(order_details)
             .select("order_id", "n_lines", "units",
-                    to_money("revenue", what="order_revenue").alias("order_revenue"))
-            .orderBy("order_id"))
+                    to_money("revenue", what="order_revenue").alias("order_revenue")))
 
 
 def days_to_ship_histogram(order_headers: DataFrame) -> DataFrame:
@@ -376,8 +375,8 @@ def delayed_orders_by_customer(order_headers: DataFrame, customers: DataFrame,
             .select(F.col("customer_id").alias("CustomerID"),
                     F.col("company_name").alias("CompanyName"),
                     "n_shipped", "n_delayed", F.col("max_days_to_ship").cast("int"),
-                    (F.col("n_delayed") / F.col("n_shipped")).cast("double").alias("delayed_share"))
-            .orderBy("CustomerID"))
+                    (F.col("n_delayed") / F.col("n_shipped")).cast("double")
+                    .alias("delayed_share")))
 
 
 def delay_rate_by_month(order_headers: DataFrame,
@@ -412,22 +411,20 @@ def orders_shipped_before_ordered(order_headers: DataFrame) -> DataFrame:
     days = calendar_days("order_date", "shipped_date")
     return (order_headers.where(F.col("shipped_date").isNotNull() & (days < 0))
             .select("order_id", "customer_id", F.to_date("order_date").alias("order_date"),
-                    F.to_date("shipped_date").alias("shipped_date"), days.alias("days_to_ship"))
-            .orderBy("order_id"))
+                    F.to_date("shipped_date").alias("shipped_date"), days.alias("days_to_ship")))
 
 
 def orders_without_lines(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
     """Orders that have no order lines at all."""
     return (order_headers.join(order_details.select("order_id"), "order_id", "left_anti")
             .select("order_id", "customer_id", F.to_date("order_date").alias("order_date"),
-                    F.col("shipped_date").isNotNull().alias("shipped"))
-            .orderBy("order_id"))
+                    F.col("shipped_date").isNotNull().alias("shipped")))
 
 
 def customers_without_orders(customers: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Customers with no order under their exact id."""
     return (customers.join(order_headers.select("customer_id"), "customer_id", "left_anti")
-            .select("customer_id", "company_name", "country").orderBy("customer_id"))
+            .select("customer_id", "company_name", "country"))
 
 
 RFM_CUTS = (0.2, 0.4, 0.6, 0.8)  # quintile cut points of each measure
@@ -482,7 +479,7 @@ def customer_rfm_segments(customers: DataFrame, order_headers: DataFrame,
                .when((r <= 2) & (f >= 3), "at_risk")
                .when((r <= 2) & (f <= 2), "hibernating")
                .otherwise("regular"))
-    return scored.withColumn("segment", segment).orderBy("CustomerID")
+    return scored.withColumn("segment", segment)
 
 
 # ---------------------------------------------------------------------------

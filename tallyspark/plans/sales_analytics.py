@@ -36,10 +36,12 @@ def _order_lines_with_headers(order_details: DataFrame, order_headers: DataFrame
 def revenue_by_category_month(order_details: DataFrame, products: DataFrame,
                               categories: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Discounted revenue per category name and order month."""
+    # Lines of one order and category are about one, so pre-aggregating per
+    # order would add a shuffle without shrinking the data: join the headers
+    # once and aggregate per name and month (partially, map-side).
     lines = categorised_lines(order_details, products, categories, "order_id")
-    per_order = lines.groupBy("order_id", "category_name").agg(F.sum("revenue").alias("revenue"))
     months = order_headers.select("order_id", month_start("order_date").alias("month"))
-    return (per_order.join(months, "order_id")
+    return (lines.join(months, "order_id")
             .groupBy(F.col("category_name").alias("CategoryName"), "month")
             .agg(F.sum("revenue").alias("exact"))
             .select("CategoryName", "month", to_money("exact", what="revenue").alias("revenue"))
@@ -203,9 +205,8 @@ def category_revenue_yoy(order_details: DataFrame, products: DataFrame,
                          categories: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Each category name's revenue per order year with the change against the year before."""
     lines = categorised_lines(order_details, products, categories, "order_id")
-    per_order = lines.groupBy("order_id", "category_name").agg(F.sum("revenue").alias("revenue"))
     years = order_headers.select("order_id", F.year("order_date").cast("int").alias("order_year"))
-    per_year = (per_order.join(years, "order_id")
+    per_year = (lines.join(years, "order_id")
                 .groupBy(F.col("category_name").alias("CategoryName"), "order_year")
                 .agg(F.sum("revenue").alias("exact"))
                 .select("CategoryName", "order_year",

@@ -22,7 +22,3 @@ def calendar_days(start, end) -> Column:
 def month_start(ts) -> Column:
     """First day of the calendar month of ``ts``, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
-
-
-def year_of(ts) -> Column:
-    return F.year(_col(ts))

@@ -67,7 +67,3 @@ def as_of_dates(wanted: DataFrame, wanted_col: str, snapshot_dates: DataFrame,
     resolved = marks.select("_day", "_snap", *[col.alias(name) for name, col in found.items()])
     return (resolved.where(F.col("_snap").isNull())
             .select(F.col("_day").alias(wanted_col), *offsets))
-
-
-def previous_day(col) -> Column:
-    return F.date_sub(F.col(col) if isinstance(col, str) else col, 1)

@@ -8,7 +8,6 @@ from decimal import Decimal
 import duckdb
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tallyspark.plans import reference_sql, sales, sales_analytics

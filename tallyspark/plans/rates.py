@@ -280,7 +280,19 @@ def _ordered(key: str, value: str) -> Column:
 
 def run_summary(fetches: DataFrame, tracked: DataFrame, start=None, end=None) -> DataFrame:
     """One status line per report date of the history (or of start .. end)."""
-    book = RateBook(fetches, tracked, start=start, end=end)
+    return _summary(RateBook(fetches, tracked, start=start, end=end))
+
+
+def run_summary_latest(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The daily run's status line: the latest rate_date on file against the day before.
+
+    Same columns as :func:`run_summary`, one row.
+    """
+    book = RateBook(fetches, tracked, latest_report_date(fetches))
+    return _summary(book)
+
+
+def _summary(book: "RateBook") -> DataFrame:
     written = _written(book.moves)
     errors = (error_rows(book).groupBy("report_date")
               .agg(_ordered("seq", "message").alias("messages")))
@@ -367,3 +379,8 @@ def rate_errors_job(spark: SparkSession, root: str) -> DataFrame:
 def run_summary_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return run_summary(t.rate_fetches, t.tracked_currencies)
+
+
+def run_summary_latest_job(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return run_summary_latest(t.rate_fetches, t.tracked_currencies)

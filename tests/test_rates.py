@@ -217,3 +217,10 @@ def test_results_survive_repartitioning(spark):
     a = [tuple(r) for r in rates.run_summary(t.rate_fetches, t.tracked_currencies).collect()]
     b = [tuple(r) for r in rates.run_summary(shuffled, t.tracked_currencies).collect()]
     assert a == b
+
+
+def test_latest_summary_is_last_line_of_history(spark):
+    t = load_tables(spark, data_dir("sf0.01"))
+    latest = [tuple(r) for r in rates.run_summary_latest(t.rate_fetches, t.tracked_currencies).collect()]
+    history = [tuple(r) for r in rates.run_summary(t.rate_fetches, t.tracked_currencies).collect()]
+    assert latest == history[-1:]

@@ -43,7 +43,7 @@ def tracked(spark):
 
 
 def test_published_sample_values(spark, tracked):
-    """Rates and results of the sample report the original job printed."""
+    """A sample day with both flags and both signs: known rates and their results."""
     yesterday = {"INR": 83.61, "EUR": 0.905, "GBP": 0.7895, "BRL": 5.12, "MXN": 17.19}
     today = {"INR": 83.8742, "EUR": 0.9187, "GBP": 0.7923, "BRL": 5.0841, "MXN": 17.2314}
     rows = rates.rate_report(_two_days(spark, yesterday, today), tracked, D2).collect()
@@ -53,7 +53,7 @@ def test_published_sample_values(spark, tracked):
 
 
 def test_saved_csv_bytes(spark, tracked, scratch):
-    """Same rates on both days give the 245-byte file the original job saved."""
+    """Same rates on both days give a 245-byte file: header, seven rows, CRLF, all 0.0."""
     same = {"INR": 93.43, "EUR": 0.8617, "GBP": 0.75065, "BRL": 5.1598, "MXN": 17.8535}
     out = os.path.join(scratch, "report")
     exports.rate_report_csv_export(_two_days(spark, same, same), tracked, D2, out)

@@ -379,3 +379,75 @@ GROUP BY 1
 HAVING count(DISTINCT category_id) >= 2
 ORDER BY 1
 """
+
+# Why a landed response failed (null when readable): request error, no body,
+# not a JSON object, or a rates value that is present but not an object.
+_FETCH_REASON = """
+CASE WHEN error IS NOT NULL THEN 'fetch_error'
+     WHEN body IS NULL THEN 'no_body'
+     WHEN NOT json_valid(body) THEN 'bad_json'
+     WHEN json_type(body) <> 'OBJECT' THEN 'bad_json'
+     WHEN json_exists(body, '$.rates') AND json_type(body, '$.rates') <> 'OBJECT' THEN 'bad_rates'
+END
+"""
+
+_FETCHES = f"""
+SELECT DISTINCT ON (fetch_id) fetch_id, rate_date, fetched_at, {_FETCH_REASON} AS reason
+FROM rate_fetches
+"""
+
+_SNAPSHOTS = f"""
+SELECT DISTINCT ON (rate_date) rate_date, fetch_id, reason IS NOT NULL AS failed
+FROM ({_FETCHES}) f ORDER BY rate_date, fetched_at DESC, fetch_id DESC
+"""
+
+PAYLOAD_QUARANTINE = f"""
+SELECT fetch_id, rate_date, fetched_at, reason FROM ({_FETCHES}) f
+WHERE reason IS NOT NULL ORDER BY fetch_id
+"""
+
+RATES_AS_OF = f"""
+WITH s AS ({_SNAPSHOTS}),
+cal AS (SELECT CAST(unnest(generate_series(CAST(min(rate_date) AS TIMESTAMP),
+                                           CAST(max(rate_date) AS TIMESTAMP),
+                                           INTERVAL 1 DAY)) AS DATE) AS calendar_date FROM s),
+m AS (SELECT c.calendar_date,
+             (SELECT max(rate_date) FROM s WHERE s.rate_date <= c.calendar_date) AS snapshot_date
+      FROM cal c)
+SELECT m.calendar_date, m.snapshot_date, s.fetch_id, s.failed
+FROM m JOIN s ON s.rate_date = m.snapshot_date ORDER BY 1
+"""
+
+FETCH_ATTEMPTS_BY_DATE = f"""
+WITH f AS ({_FETCHES}), s AS ({_SNAPSHOTS})
+SELECT f.rate_date, count(*) AS n_fetches, count(*) FILTER (WHERE f.reason IS NOT NULL) AS n_failed,
+       min(f.fetched_at) AS first_fetched_at, max(f.fetched_at) AS last_fetched_at,
+       any_value(s.fetch_id) AS snapshot_fetch_id, any_value(s.failed) AS snapshot_failed
+FROM f JOIN s ON s.rate_date = f.rate_date
+GROUP BY f.rate_date ORDER BY 1
+"""
+
+LATE_SNAPSHOTS = f"""
+WITH f AS ({_FETCHES}), s AS ({_SNAPSHOTS})
+SELECT f.fetch_id, f.rate_date, f.fetched_at,
+       CAST(date_diff('day', f.rate_date, CAST(f.fetched_at AS DATE)) AS INTEGER) AS days_late,
+       f.fetch_id = s.fetch_id AS chosen, f.reason IS NOT NULL AS failed
+FROM f JOIN s ON s.rate_date = f.rate_date
+WHERE date_diff('day', f.rate_date, CAST(f.fetched_at AS DATE)) > 1
+ORDER BY 1
+"""
+
+STALE_REPORT_DAYS = """
+WITH d AS (SELECT DISTINCT rate_date FROM rate_fetches),
+cal AS (SELECT CAST(unnest(generate_series(CAST(min(rate_date) AS TIMESTAMP) + INTERVAL 1 DAY,
+                                           CAST(max(rate_date) AS TIMESTAMP),
+                                           INTERVAL 1 DAY)) AS DATE) AS report_date FROM d),
+s AS (SELECT c.report_date,
+             (SELECT max(rate_date) FROM d WHERE d.rate_date <= c.report_date) AS t,
+             (SELECT max(rate_date) FROM d WHERE d.rate_date <= c.report_date - 1) AS y
+      FROM cal c)
+SELECT report_date, t AS today_snapshot_date, y AS yesterday_snapshot_date,
+       coalesce(t = y, false) AS same_snapshot
+FROM s WHERE t < report_date OR y < report_date - 1
+ORDER BY report_date
+"""

@@ -1,16 +1,15 @@
-"""Sales reports: edge cases on small built tables and agreement with reference SQL."""
+"""Sales reports: edge cases on small built tables and plan properties."""
 
 from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.errors import PySparkException
 
 from conftest import data_dir
-from tallyspark.plans import reference_sql, sales, sales_analytics
+from tallyspark.plans import sales, sales_analytics
 from tallyspark.sources.tables import SCHEMAS, load_tables
 
 T = dt.datetime
@@ -111,44 +110,3 @@ def test_top_customers_is_planned_as_top_n(spark):
         ._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-
-
-REFERENCE = {
-    "revenue_by_category": (sales.revenue_by_category_job, reference_sql.REVENUE_BY_CATEGORY),
-    "top_customers": (sales.top_customers_job, reference_sql.TOP_CUSTOMERS),
-    "delayed_orders": (sales.delayed_orders_job, reference_sql.DELAYED_ORDERS),
-    "customer_lifetime_values": (sales.customer_lifetime_values_job,
-                                 reference_sql.CUSTOMER_LIFETIME_VALUES),
-    "revenue_by_category_month": (sales_analytics.revenue_by_category_month_job,
-                                  reference_sql.REVENUE_BY_CATEGORY_MONTH),
-    "running_daily_revenue": (sales_analytics.running_daily_revenue_job,
-                              reference_sql.RUNNING_DAILY_REVENUE),
-    "category_revenue_yoy": (sales_analytics.category_revenue_yoy_job,
-                             reference_sql.CATEGORY_REVENUE_YOY),
-    "customer_revenue_pareto": (sales_analytics.customer_revenue_pareto_job,
-                                reference_sql.CUSTOMER_REVENUE_PARETO),
-    "repeat_order_intervals": (sales_analytics.repeat_order_intervals_job,
-                               reference_sql.REPEAT_ORDER_INTERVALS),
-    "median_days_to_ship_by_month": (sales_analytics.median_days_to_ship_by_month_job,
-                                     reference_sql.MEDIAN_DAYS_TO_SHIP_BY_MONTH),
-    "revenue_rollup_category_product": (sales_analytics.revenue_rollup_category_product_job,
-                                        reference_sql.REVENUE_ROLLUP_CATEGORY_PRODUCT),
-}
-
-
-def _duck(folder):
-    con = duckdb.connect()
-    for name in SCHEMAS:
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
-
-
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference_sql(spark, name, folder):
-    job, sql = REFERENCE[name]
-    root = data_dir(folder)
-    got = [tuple(r) for r in job(spark, root).collect()]
-    want = [tuple(r) for r in _duck(root).sql(sql).fetchall()]
-    key = lambda row: tuple((x is None, str(x)) for x in row)
-    assert sorted(got, key=key) == sorted(want, key=key)

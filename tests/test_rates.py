@@ -9,6 +9,7 @@ import json
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from conftest import data_dir
@@ -224,3 +225,39 @@ def test_latest_summary_is_last_line_of_history(spark):
     latest = [tuple(r) for r in rates.run_summary_latest(t.rate_fetches, t.tracked_currencies).collect()]
     history = [tuple(r) for r in rates.run_summary(t.rate_fetches, t.tracked_currencies).collect()]
     assert latest == history[-1:]
+
+
+def test_aborted_date_keeps_the_earlier_csv(spark, tracked, scratch):
+    good = _two_days(spark, {"INR": 80.0}, {"INR": 81.0})
+    out = os.path.join(scratch, "daily")
+    exports.rate_report_csv_export(good, tracked, D2, out)
+    (path,) = glob.glob(os.path.join(out, "*.csv"))
+    before = open(path, "rb").read()
+    # A newer, failed response for the same date (made up for the test).
+    failed = _two_days(spark, {"INR": 80.0}, {"INR": 81.0},
+                       [(9, D2, dt.datetime(2024, 3, 5, 23), None, "HTTPError: 502")])
+    rows = exports.rate_report_csv_export(failed, tracked, D2, out).collect()
+    assert rows == []
+    assert glob.glob(os.path.join(out, "*.csv")) == [path]
+    assert open(path, "rb").read() == before
+
+
+def test_history_rewrite_replaces_only_written_dates(spark, tracked, scratch):
+    d3 = dt.date(2024, 3, 6)
+    at = lambda d, h=16: dt.datetime.combine(d, dt.time(h))
+    rows = [(1, D1, at(D1), _body({"INR": 80.0}, D1), None),
+            (2, D2, at(D2), _body({"INR": 81.0}, D2), None),
+            (3, d3, at(d3), _body({"INR": 82.0}, d3), None)]
+    out = os.path.join(scratch, "hist")
+    exports.rate_history_csv_export(_fetches(spark, rows), tracked, out)
+    first = {p: open(p, "rb").read() for p in glob.glob(os.path.join(out, "*", "*.csv"))}
+    assert len(first) == 2
+    # A refetch of the last date changes only that date's folder.
+    rows.append((4, d3, at(d3, 20), _body({"INR": 90.0}, d3), None))
+    exports.rate_history_csv_export(_fetches(spark, rows).where(F.col("rate_date") >= D2),
+                                    tracked, out)
+    after = {p: open(p, "rb").read() for p in glob.glob(os.path.join(out, "*", "*.csv"))}
+    kept = [p for p in after if "report_date=2024-03-05" in p]
+    assert kept and all(after[p] == first[p] for p in kept)
+    changed = [p for p in after if "report_date=2024-03-06" in p]
+    assert len(changed) == 1 and b"INR,90.0,81.0" in after[changed[0]]

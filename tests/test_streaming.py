@@ -102,3 +102,27 @@ def test_quarantine_stream_counts_copies_once(spark, scratch):
         part.write.mode("append").parquet(landing)
         rate_streams.payload_quarantine_stream(spark, landing, work, cp)
     assert _same(rate_streams.read_quarantine(spark, work), quarantined_fetches(t.rate_fetches))
+
+
+def test_incremental_history_drops_a_date_that_becomes_aborted(spark, scratch):
+    import datetime as dt
+    import json
+    from tallyspark.sources.tables import SCHEMAS
+    tracked = load_tables(spark, data_dir("sf0.001")).tracked_currencies
+    day = lambda n: dt.date(2024, 3, n)
+    body = lambda rate, d: json.dumps({"amount": 1.0, "base": "USD", "date": str(d),
+                                       "rates": {"INR": rate}})
+    # Made-up responses: three good days, then a newer failed fetch for the middle day.
+    good = [(1, day(4), dt.datetime(2024, 3, 4, 16), body(80.0, day(4)), None),
+            (2, day(5), dt.datetime(2024, 3, 5, 16), body(81.0, day(5)), None),
+            (3, day(6), dt.datetime(2024, 3, 6, 16), body(82.0, day(6)), None)]
+    late = [(4, day(5), dt.datetime(2024, 3, 7, 9), None, "ReadTimeout")]
+    landing, work, cp = (os.path.join(scratch, x) for x in ("in", "work", "cp"))
+    spark.createDataFrame(good, SCHEMAS["rate_fetches"]).write.parquet(landing)
+    rate_streams.rate_history_incremental(spark, landing, tracked, work, cp)
+    before = {r.report_date for r in rate_streams.read_rate_history(spark, work).collect()}
+    assert before == {day(5), day(6)}
+    spark.createDataFrame(late, SCHEMAS["rate_fetches"]).write.mode("append").parquet(landing)
+    rate_streams.rate_history_incremental(spark, landing, tracked, work, cp)
+    after = {r.report_date for r in rate_streams.read_rate_history(spark, work).collect()}
+    assert after == set()

@@ -451,3 +451,83 @@ SELECT report_date, t AS today_snapshot_date, y AS yesterday_snapshot_date,
 FROM s WHERE t < report_date OR y < report_date - 1
 ORDER BY report_date
 """
+
+# Tracked rates of every readable snapshot, pegs applied. (DuckDB keeps the
+# first of a key repeated inside one object; the tested tables repeat none.)
+_SNAPSHOT_ROWS = f"""
+SELECT DISTINCT ON (rate_date) rate_date, fetch_id, body, {_FETCH_REASON} AS reason
+FROM rate_fetches ORDER BY rate_date, fetched_at DESC, fetch_id DESC
+"""
+
+_TRACKED_RATES = f"""
+SELECT s.rate_date, t.currency, t.position, s.fetch_id,
+       coalesce(t.peg_rate,
+                CASE WHEN json_type(s.body, '$.rates."' || t.currency || '"')
+                          IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                     THEN CAST(json_extract(s.body, '$.rates."' || t.currency || '"') AS DOUBLE)
+                END) AS rate
+FROM ({_SNAPSHOT_ROWS}) s CROSS JOIN tracked_currencies t
+WHERE s.reason IS NULL
+"""
+
+DAILY_SNAPSHOTS = f"""
+SELECT rate_date, currency, rate, fetch_id FROM ({_TRACKED_RATES}) r
+WHERE rate IS NOT NULL AND isfinite(rate)
+ORDER BY rate_date, currency
+"""
+
+
+def _rate_rows(report_dates: str) -> str:
+    """Report rows for the dates selected by ``report_dates`` (a query of report_date)."""
+    return f"""
+WITH s AS ({_SNAPSHOT_ROWS}),
+r AS (SELECT * FROM ({_TRACKED_RATES}) x WHERE rate IS NOT NULL AND isfinite(rate)),
+cal AS ({report_dates}),
+a AS (SELECT c.report_date,
+             (SELECT max(rate_date) FROM s WHERE s.rate_date <= c.report_date) AS td,
+             (SELECT max(rate_date) FROM s WHERE s.rate_date <= c.report_date - 1) AS yd
+      FROM cal c),
+ok AS (SELECT a.* FROM a JOIN s st ON st.rate_date = a.td JOIN s sy ON sy.rate_date = a.yd
+       WHERE st.reason IS NULL AND sy.reason IS NULL),
+m AS (SELECT ok.report_date, t.currency, t.position, t.rate AS t, y.rate AS y,
+             CASE WHEN y.rate = 0 THEN 0.0 ELSE (t.rate - y.rate) / y.rate * 100 END AS ch
+      FROM ok JOIN r t ON t.rate_date = ok.td
+              JOIN r y ON y.rate_date = ok.yd AND y.currency = t.currency)
+SELECT report_date, currency AS Currency,
+       CAST(printf('%.6f', t) AS DOUBLE) + 0.0 AS Today_Rate_USD,
+       CAST(printf('%.6f', y) AS DOUBLE) + 0.0 AS Yesterday_Rate_USD,
+       CAST(printf('%.4f', ch) AS DOUBLE) + 0.0 AS Pct_Change,
+       CASE WHEN abs(ch) > 0.5 THEN 'Yes' ELSE 'No' END AS Significant,
+       position
+FROM m
+"""
+
+
+_HISTORY_DATES = """
+SELECT CAST(unnest(generate_series(CAST(min(rate_date) AS TIMESTAMP) + INTERVAL 1 DAY,
+                                   CAST(max(rate_date) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+       AS report_date FROM rate_fetches
+"""
+
+_REPORT_COLUMNS = "Currency, Today_Rate_USD, Yesterday_Rate_USD, Pct_Change, Significant"
+
+RATE_HISTORY = f"""
+SELECT report_date, {_REPORT_COLUMNS} FROM ({_rate_rows(_HISTORY_DATES)}) h
+ORDER BY report_date, position
+"""
+
+SIGNIFICANT_MOVES = f"""
+SELECT report_date, {_REPORT_COLUMNS} FROM ({_rate_rows(_HISTORY_DATES)}) h
+WHERE Significant = 'Yes' ORDER BY report_date, position
+"""
+
+RATE_REPORT = f"""
+SELECT {_REPORT_COLUMNS} FROM ({_rate_rows("SELECT DATE '2025-06-16' AS report_date")}) h
+ORDER BY position
+"""
+
+RATE_REPORT_LATEST = f"""
+SELECT {_REPORT_COLUMNS}
+FROM ({_rate_rows("SELECT max(rate_date) AS report_date FROM rate_fetches")}) h
+ORDER BY position
+"""

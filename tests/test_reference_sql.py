@@ -63,6 +63,11 @@ CASES = {
     "fetch_attempts_by_date": (rate_analytics.fetch_attempts_by_date_job, R.FETCH_ATTEMPTS_BY_DATE),
     "late_snapshots": (rate_analytics.late_snapshots_job, R.LATE_SNAPSHOTS),
     "stale_report_days": (rate_analytics.stale_report_days_job, R.STALE_REPORT_DAYS),
+    "daily_snapshots": (rates.daily_snapshots_job, R.DAILY_SNAPSHOTS),
+    "rate_history": (rates.rate_history_job, R.RATE_HISTORY),
+    "significant_moves": (rates.significant_moves_job, R.SIGNIFICANT_MOVES),
+    "rate_report": (rates.rate_report_job, R.RATE_REPORT),
+    "rate_report_latest": (rates.rate_report_latest_job, R.RATE_REPORT_LATEST),
 }
 
 

@@ -455,7 +455,7 @@ ORDER BY report_date
 # Tracked rates of every readable snapshot, pegs applied. (DuckDB keeps the
 # first of a key repeated inside one object; the tested tables repeat none.)
 _SNAPSHOT_ROWS = f"""
-SELECT DISTINCT ON (rate_date) rate_date, fetch_id, body, {_FETCH_REASON} AS reason
+SELECT DISTINCT ON (rate_date) rate_date, fetch_id, body, error, {_FETCH_REASON} AS reason
 FROM rate_fetches ORDER BY rate_date, fetched_at DESC, fetch_id DESC
 """
 
@@ -477,8 +477,9 @@ ORDER BY rate_date, currency
 """
 
 
-def _rate_rows(report_dates: str) -> str:
-    """Report rows for the dates selected by ``report_dates`` (a query of report_date)."""
+def _rate_ctes(report_dates: str) -> str:
+    """CTEs for the report dates selected by ``report_dates`` (a query of report_date):
+    s snapshots, r tracked rates, a as-of dates, ok runnable dates, h report rows."""
     return f"""
 WITH s AS ({_SNAPSHOT_ROWS}),
 r AS (SELECT * FROM ({_TRACKED_RATES}) x WHERE rate IS NOT NULL AND isfinite(rate)),
@@ -492,15 +493,43 @@ ok AS (SELECT a.* FROM a JOIN s st ON st.rate_date = a.td JOIN s sy ON sy.rate_d
 m AS (SELECT ok.report_date, t.currency, t.position, t.rate AS t, y.rate AS y,
              CASE WHEN y.rate = 0 THEN 0.0 ELSE (t.rate - y.rate) / y.rate * 100 END AS ch
       FROM ok JOIN r t ON t.rate_date = ok.td
-              JOIN r y ON y.rate_date = ok.yd AND y.currency = t.currency)
-SELECT report_date, currency AS Currency,
-       CAST(printf('%.6f', t) AS DOUBLE) + 0.0 AS Today_Rate_USD,
-       CAST(printf('%.6f', y) AS DOUBLE) + 0.0 AS Yesterday_Rate_USD,
-       CAST(printf('%.4f', ch) AS DOUBLE) + 0.0 AS Pct_Change,
-       CASE WHEN abs(ch) > 0.5 THEN 'Yes' ELSE 'No' END AS Significant,
-       position
-FROM m
-"""
+              JOIN r y ON y.rate_date = ok.yd AND y.currency = t.currency),
+h AS (SELECT report_date, currency AS Currency,
+             CAST(printf('%.6f', t) AS DOUBLE) + 0.0 AS Today_Rate_USD,
+             CAST(printf('%.6f', y) AS DOUBLE) + 0.0 AS Yesterday_Rate_USD,
+             CAST(printf('%.4f', ch) AS DOUBLE) + 0.0 AS Pct_Change,
+             CASE WHEN abs(ch) > 0.5 THEN 'Yes' ELSE 'No' END AS Significant,
+             position
+      FROM m)"""
+
+
+def _rate_rows(report_dates: str) -> str:
+    return _rate_ctes(report_dates) + "\nSELECT * FROM h"
+
+
+def _rate_errors(report_dates: str) -> str:
+    """CTEs as in :func:`_rate_ctes` plus e: error records with an ordering key."""
+    return _rate_ctes(report_dates) + """,
+e AS (
+  SELECT a.report_date, 'today_fetch' AS kind, CAST(NULL AS VARCHAR) AS currency,
+         'Today fetch error: ' || coalesce(st.error, CASE WHEN a.td IS NULL THEN 'no snapshot'
+                                                          ELSE 'unreadable body' END) AS message,
+         0 AS seq
+  FROM a LEFT JOIN s st ON st.rate_date = a.td
+  WHERE a.td IS NULL OR st.reason IS NOT NULL
+  UNION ALL
+  SELECT a.report_date, 'yesterday_fetch', CAST(NULL AS VARCHAR),
+         'Yesterday fetch error: ' || coalesce(sy.error, CASE WHEN a.yd IS NULL THEN 'no snapshot'
+                                                              ELSE 'unreadable body' END),
+         1
+  FROM a LEFT JOIN s sy ON sy.rate_date = a.yd
+  WHERE a.yd IS NULL OR sy.reason IS NOT NULL
+  UNION ALL
+  SELECT ok.report_date, 'missing', tc.currency, 'Missing data for ' || tc.currency,
+         tc.position + 2
+  FROM ok CROSS JOIN tracked_currencies tc
+  WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.rate_date = ok.td AND r.currency = tc.currency)
+     OR NOT EXISTS (SELECT 1 FROM r WHERE r.rate_date = ok.yd AND r.currency = tc.currency))"""
 
 
 _HISTORY_DATES = """
@@ -531,3 +560,23 @@ SELECT {_REPORT_COLUMNS}
 FROM ({_rate_rows("SELECT max(rate_date) AS report_date FROM rate_fetches")}) h
 ORDER BY position
 """
+
+RATE_ERRORS = f"""
+{_rate_errors(_HISTORY_DATES)}
+SELECT report_date, kind, currency, message FROM e ORDER BY report_date, seq
+"""
+
+RUN_SUMMARY = f"""
+{_rate_errors(_HISTORY_DATES)}
+SELECT a.report_date,
+       CASE WHEN a.report_date IN (SELECT report_date FROM ok) THEN 'ok' ELSE 'aborted' END AS status,
+       (SELECT count(*) FROM h WHERE h.report_date = a.report_date) AS n_rows,
+       coalesce((SELECT string_agg(Currency, ', ' ORDER BY position) FROM h
+                 WHERE h.report_date = a.report_date), 'None') AS currencies,
+       coalesce((SELECT string_agg(Currency, ', ' ORDER BY position) FROM h
+                 WHERE h.report_date = a.report_date AND Significant = 'Yes'), 'None')
+         AS significant,
+       coalesce((SELECT string_agg(message, ', ' ORDER BY seq) FROM e
+                 WHERE e.report_date = a.report_date), 'None') AS errors
+FROM a ORDER BY a.report_date
+"""

@@ -68,6 +68,8 @@ CASES = {
     "significant_moves": (rates.significant_moves_job, R.SIGNIFICANT_MOVES),
     "rate_report": (rates.rate_report_job, R.RATE_REPORT),
     "rate_report_latest": (rates.rate_report_latest_job, R.RATE_REPORT_LATEST),
+    "rate_errors": (rates.rate_errors_job, R.RATE_ERRORS),
+    "run_summary": (rates.run_summary_job, R.RUN_SUMMARY),
 }
 
 

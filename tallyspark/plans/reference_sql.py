@@ -580,3 +580,64 @@ SELECT a.report_date,
                  WHERE e.report_date = a.report_date), 'None') AS errors
 FROM a ORDER BY a.report_date
 """
+
+PCT_CHANGE_HISTOGRAM = f"""
+{_rate_ctes(_HISTORY_DATES)}
+SELECT currency, floor(ch / 0.25) * 0.25 AS bucket_low, count(*) AS n_days
+FROM m GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+MONTHLY_SIGNIFICANT_COUNTS = f"""
+{_rate_ctes(_HISTORY_DATES)}
+SELECT CAST(date_trunc('month', report_date) AS DATE) AS month, currency, count(*) AS n_days,
+       count(*) FILTER (WHERE abs(ch) > 0.5) AS n_significant
+FROM m GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+LARGEST_DAILY_MOVES = f"""
+{_rate_ctes(_HISTORY_DATES)},
+k AS (SELECT currency, report_date, ch,
+             row_number() OVER (PARTITION BY currency ORDER BY abs(ch) DESC, report_date) AS n
+      FROM m)
+SELECT currency, CAST(n AS INTEGER) AS rank, report_date,
+       CAST(printf('%.4f', ch) AS DOUBLE) + 0.0 AS pct_change
+FROM k WHERE n <= 5 ORDER BY 1, 2
+"""
+
+SIGNIFICANT_MOVE_STREAKS = f"""
+{_rate_ctes(_HISTORY_DATES)},
+g AS (SELECT currency, report_date,
+             report_date - CAST(row_number() OVER (PARTITION BY currency ORDER BY report_date)
+                                AS INTEGER) AS island
+      FROM m WHERE abs(ch) > 0.5)
+SELECT currency, min(report_date) AS start_date, max(report_date) AS end_date,
+       CAST(count(*) AS INTEGER) AS n_days
+FROM g GROUP BY currency, island ORDER BY 1, 2
+"""
+
+CROSS_RATES = f"""
+{_rate_ctes(_HISTORY_DATES)}
+SELECT b.rate_date, b.currency AS base, q.currency AS quote,
+       CASE WHEN b.rate = 0 THEN NULL ELSE q.rate / b.rate END AS rate
+FROM r b JOIN r q ON q.rate_date = b.rate_date AND q.currency <> b.currency
+ORDER BY 1, 2, 3
+"""
+
+ORDER_VALUES_AS_OF_RATE = f"""
+WITH s AS ({_SNAPSHOT_ROWS}),
+o AS (SELECT d.order_id, CAST(any_value(h.order_date) AS DATE) AS order_day,
+             sum({_LINE}) AS exact
+      FROM order_details d JOIN order_headers h ON h.order_id = d.order_id
+      GROUP BY d.order_id),
+v AS (SELECT o.*, (SELECT max(rate_date) FROM s WHERE s.rate_date <= o.order_day) AS snapshot_date
+      FROM o),
+e AS (SELECT rate_date,
+             CASE WHEN reason IS NULL AND json_type(body, '$.rates.EUR') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                  THEN CAST(json_extract(body, '$.rates.EUR') AS DOUBLE) END AS x
+      FROM s)
+SELECT v.order_id, {_money("v.exact")} AS order_revenue, v.snapshot_date,
+       CASE WHEN isfinite(e.x) THEN e.x END AS eur_rate,
+       CAST({_money("v.exact")} AS DOUBLE) * CASE WHEN isfinite(e.x) THEN e.x END AS value_eur
+FROM v LEFT JOIN e ON e.rate_date = v.snapshot_date
+ORDER BY 1
+"""

@@ -70,6 +70,15 @@ CASES = {
     "rate_report_latest": (rates.rate_report_latest_job, R.RATE_REPORT_LATEST),
     "rate_errors": (rates.rate_errors_job, R.RATE_ERRORS),
     "run_summary": (rates.run_summary_job, R.RUN_SUMMARY),
+    "pct_change_histogram": (rate_analytics.pct_change_histogram_job, R.PCT_CHANGE_HISTOGRAM),
+    "monthly_significant_counts": (rate_analytics.monthly_significant_counts_job,
+                                   R.MONTHLY_SIGNIFICANT_COUNTS),
+    "largest_daily_moves": (rate_analytics.largest_daily_moves_job, R.LARGEST_DAILY_MOVES),
+    "significant_move_streaks": (rate_analytics.significant_move_streaks_job,
+                                 R.SIGNIFICANT_MOVE_STREAKS),
+    "cross_rates": (rate_analytics.cross_rates_job, R.CROSS_RATES),
+    "order_values_as_of_rate": (rate_analytics.order_values_as_of_rate_job,
+                                R.ORDER_VALUES_AS_OF_RATE),
 }
 
 

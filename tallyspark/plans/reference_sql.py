@@ -641,3 +641,47 @@ SELECT v.order_id, {_money("v.exact")} AS order_revenue, v.snapshot_date,
 FROM v LEFT JOIN e ON e.rate_date = v.snapshot_date
 ORDER BY 1
 """
+
+# Every finite numeric rates entry of every readable, distinct response.
+_FETCH_ENTRIES = f"""
+SELECT fetch_id, rate_date, fetched_at, currency, rate FROM (
+  SELECT fetch_id, rate_date, fetched_at, currency,
+         CASE WHEN json_type(body, '$.rates."' || currency || '"') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(body, '$.rates."' || currency || '"') AS DOUBLE) END AS rate
+  FROM (SELECT fetch_id, rate_date, fetched_at, body,
+               unnest(json_keys(body, '$.rates')) AS currency
+        FROM (SELECT DISTINCT ON (fetch_id) fetch_id, rate_date, fetched_at, body,
+                     {_FETCH_REASON} AS reason
+              FROM rate_fetches) f
+        WHERE reason IS NULL AND json_exists(body, '$.rates')) k) v
+WHERE rate IS NOT NULL AND isfinite(rate)
+"""
+
+RATE_PAYLOAD_INGEST = f"""
+SELECT * FROM ({_FETCH_ENTRIES}) x ORDER BY fetch_id, currency
+"""
+
+PEG_OVERRIDE_AUDIT = f"""
+SELECT x.fetch_id, x.rate_date, x.currency, x.rate AS received_rate, t.peg_rate
+FROM ({_FETCH_ENTRIES}) x JOIN tracked_currencies t ON t.currency = x.currency
+WHERE t.peg_rate IS NOT NULL AND x.rate <> t.peg_rate
+ORDER BY 1, 3
+"""
+
+UNTRACKED_CURRENCY_COUNTS = f"""
+SELECT currency, count(DISTINCT fetch_id) AS n_fetches, min(rate_date) AS first_date,
+       max(rate_date) AS last_date
+FROM ({_FETCH_ENTRIES}) x
+WHERE currency NOT IN (SELECT currency FROM tracked_currencies)
+GROUP BY currency ORDER BY currency
+"""
+
+SNAPSHOT_REFETCH_CONFLICTS = f"""
+SELECT rate_date, currency, count(*) AS n_fetches, min(rate) AS min_rate, max(rate) AS max_rate,
+       CASE WHEN min(rate) = 0 THEN NULL
+            ELSE (max(rate) - min(rate)) / abs(min(rate)) * 100 END AS spread_pct
+FROM ({_FETCH_ENTRIES}) x
+GROUP BY rate_date, currency
+HAVING count(*) >= 2 AND min(rate) <> max(rate)
+ORDER BY 1, 2
+"""

@@ -79,6 +79,12 @@ CASES = {
     "cross_rates": (rate_analytics.cross_rates_job, R.CROSS_RATES),
     "order_values_as_of_rate": (rate_analytics.order_values_as_of_rate_job,
                                 R.ORDER_VALUES_AS_OF_RATE),
+    "rate_payload_ingest": (exports.rate_payload_ingest_job, R.RATE_PAYLOAD_INGEST),
+    "peg_override_audit": (rate_analytics.peg_override_audit_job, R.PEG_OVERRIDE_AUDIT),
+    "untracked_currency_counts": (rate_analytics.untracked_currency_counts_job,
+                                  R.UNTRACKED_CURRENCY_COUNTS),
+    "snapshot_refetch_conflicts": (rate_analytics.snapshot_refetch_conflicts_job,
+                                   R.SNAPSHOT_REFETCH_CONFLICTS),
 }
 
 

@@ -685,3 +685,28 @@ GROUP BY rate_date, currency
 HAVING count(*) >= 2 AND min(rate) <> max(rate)
 ORDER BY 1, 2
 """
+
+
+def _plain(x: str, places: int) -> str:
+    """Plain text of a rounded double: one to ``places`` decimals, no exponent."""
+    trimmed = f"rtrim(printf('%.{places}f', {x}), '0')"
+    return f"CASE WHEN right({trimmed}, 1) = '.' THEN {trimmed} || '0' ELSE {trimmed} END"
+
+
+_RENDERED = f"""
+{_plain("Today_Rate_USD", 6)} AS Today_Rate_USD,
+{_plain("Yesterday_Rate_USD", 6)} AS Yesterday_Rate_USD,
+{_plain("Pct_Change", 4)} AS Pct_Change, Significant
+"""
+
+RATE_REPORT_CSV_EXPORT = f"""
+SELECT Currency, {_RENDERED}
+FROM ({_rate_rows("SELECT DATE '2025-06-16' AS report_date")}) h
+ORDER BY position
+"""
+
+RATE_HISTORY_CSV_EXPORT = f"""
+SELECT report_date, Currency, {_RENDERED}
+FROM ({_rate_rows(_HISTORY_DATES)}) h
+ORDER BY report_date, position
+"""

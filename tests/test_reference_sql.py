@@ -85,6 +85,8 @@ CASES = {
                                   R.UNTRACKED_CURRENCY_COUNTS),
     "snapshot_refetch_conflicts": (rate_analytics.snapshot_refetch_conflicts_job,
                                    R.SNAPSHOT_REFETCH_CONFLICTS),
+    "rate_report_csv_export": (exports.rate_report_csv_export_job, R.RATE_REPORT_CSV_EXPORT),
+    "rate_history_csv_export": (exports.rate_history_csv_export_job, R.RATE_HISTORY_CSV_EXPORT),
 }
 
 

@@ -566,8 +566,9 @@ RATE_ERRORS = f"""
 SELECT report_date, kind, currency, message FROM e ORDER BY report_date, seq
 """
 
-RUN_SUMMARY = f"""
-{_rate_errors(_HISTORY_DATES)}
+def _run_summary(report_dates: str) -> str:
+    return f"""
+{_rate_errors(report_dates)}
 SELECT a.report_date,
        CASE WHEN a.report_date IN (SELECT report_date FROM ok) THEN 'ok' ELSE 'aborted' END AS status,
        (SELECT count(*) FROM h WHERE h.report_date = a.report_date) AS n_rows,
@@ -581,6 +582,10 @@ SELECT a.report_date,
 FROM a ORDER BY a.report_date
 """
 
+
+RUN_SUMMARY = _run_summary(_HISTORY_DATES)
+RUN_SUMMARY_LATEST = _run_summary("SELECT max(rate_date) AS report_date FROM rate_fetches")
+
 PCT_CHANGE_HISTOGRAM = f"""
 {_rate_ctes(_HISTORY_DATES)}
 SELECT currency, floor(ch / 0.25) * 0.25 AS bucket_low, count(*) AS n_days

@@ -70,6 +70,7 @@ CASES = {
     "rate_report_latest": (rates.rate_report_latest_job, R.RATE_REPORT_LATEST),
     "rate_errors": (rates.rate_errors_job, R.RATE_ERRORS),
     "run_summary": (rates.run_summary_job, R.RUN_SUMMARY),
+    "run_summary_latest": (rates.run_summary_latest_job, R.RUN_SUMMARY_LATEST),
     "pct_change_histogram": (rate_analytics.pct_change_histogram_job, R.PCT_CHANGE_HISTOGRAM),
     "monthly_significant_counts": (rate_analytics.monthly_significant_counts_job,
                                    R.MONTHLY_SIGNIFICANT_COUNTS),

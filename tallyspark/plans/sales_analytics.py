@@ -136,6 +136,7 @@ def product_rank_within_category(order_details: DataFrame, products: DataFrame,
 
 
 PARETO_BUCKETS = 1000
+PARETO_ID_PREFIX = 2  # characters of CustomerID that split the no-value bucket
 
 
 def customer_revenue_pareto(customers: DataFrame, order_headers: DataFrame,
@@ -157,28 +158,35 @@ def customer_revenue_pareto(customers: DataFrame, order_headers: DataFrame,
     # Bucket 0 holds the largest values; customers without a priced line come last.
     bucket = F.when(F.col("value").isNull(), F.lit(PARETO_BUCKETS)).otherwise(
         F.size(F.filter("cuts", lambda c: c > as_double)))
-    placed = values.withColumn("cuts", cuts).withColumn("bucket", bucket).drop("cuts")
-    totals = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"),
-                                          F.sum("value").alias("bucket_value"))
-    # At most PARETO_BUCKETS + 1 rows: the prefix sums are a tiny ordered window.
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # Customers without a priced line all share the null value and are ordered
+    # by CustomerID alone, so their bucket is split further by an id prefix
+    # (prefix order agrees with full-string order).
+    part = F.when(F.col("value").isNull(), F.substring("CustomerID", 1, PARETO_ID_PREFIX)) \
+        .otherwise(F.lit(""))
+    placed = (values.withColumn("cuts", cuts).withColumn("bucket", bucket).drop("cuts")
+              .withColumn("part", part))
+    totals = placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.sum("value").alias("bucket_value"))
+    # One row per bucket and part (bounded by the bucket count and the id
+    # prefixes): the prefix sums are a small ordered window.
+    before = Window.orderBy("bucket", "part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = F.broadcast(totals.select(
-        "bucket",
+        "bucket", "part",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
         F.coalesce(F.sum("bucket_value").over(before), F.lit(0).cast("decimal(38,8)"))
         .alias("value_before")))
     total = values.agg(F.sum("value")).scalar()
-    in_bucket = Window.partitionBy("bucket").orderBy(F.col("value").desc_nulls_last(),
-                                                      F.col("CustomerID"))
+    in_bucket = Window.partitionBy("bucket", "part").orderBy(F.col("value").desc_nulls_last(),
+                                                              F.col("CustomerID"))
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = placed.select("bucket", "CustomerID", "value",
+    ranked = placed.select("bucket", "part", "CustomerID", "value",
                            F.row_number().over(in_bucket).alias("k"),
                            F.coalesce(F.sum("value").over(running),
                                       F.lit(0).cast("decimal(38,8)")).alias("run"))
     cumulative = F.col("value_before") + F.col("run")
     share = F.when(total.isNull() | (total == 0), F.lit(None)).otherwise(
         cumulative.cast("double") / total.cast("double"))
-    return (ranked.join(offsets, "bucket")
+    return (ranked.join(offsets, ["bucket", "part"])
             .select((F.col("rows_before") + F.col("k")).cast("bigint").alias("position"),
                     "CustomerID",
                     to_money("value", what="LifetimeOrderValue").alias("LifetimeOrderValue"),

@@ -110,3 +110,19 @@ def test_top_customers_is_planned_as_top_n(spark):
         ._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_pareto_with_customers_without_priced_lines(spark):
+    # Made-up customers: two with values, three whose lines all lack a price.
+    ids = ["AA01", "AB02", "BA03", "BB04", "CA05"]
+    customers = spark.createDataFrame([(c, c, None, None, None, None, None) for c in ids],
+                                      SCHEMAS["customers"])
+    headers = spark.createDataFrame([(i, c, T(2024, 1, 1), None, None, None, None)
+                                     for i, c in enumerate(ids)], SCHEMAS["order_headers"])
+    prices = {0: None, 1: D("3.00"), 2: None, 3: D("1.00"), 4: None}
+    lines = spark.createDataFrame([(i, 1, prices[i], 1, D("0")) for i in prices],
+                                  SCHEMAS["order_details"])
+    rows = [tuple(r) for r in sales_analytics.customer_revenue_pareto(customers, headers,
+                                                                      lines).collect()]
+    assert rows == [(1, "AB02", D("3.00"), 0.75), (2, "BB04", D("1.00"), 1.0),
+                    (3, "AA01", None, 1.0), (4, "BA03", None, 1.0), (5, "CA05", None, 1.0)]

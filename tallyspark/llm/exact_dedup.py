@@ -82,7 +82,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col(id_col).alias("doc_id"), text.alias("text"),
         F.shiftleft(F.xxhash64(text), KEY_BITS - key_bits).alias("key"))
     index = build_index(keyed.select("key"), bucket_capacity)
-    chained = index.where("n_rows > 1").select("key", F.lit(True).alias("chained"))
+    # The index grows with the corpus: merge with it at every size instead of sending it to all tasks.
+    chained = index.where("n_rows > 1").select("key", F.lit(True).alias("chained")).hint("merge")
     rows = stored(
         keyed.withColumn("row", F.monotonically_increasing_id()).join(chained, "key", "left")
         .select("doc_id", "row", "key", F.sha2("text", 256).alias("text_sha256"), "chained",
@@ -93,7 +94,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     left = rows.where("chained").select("doc_id", "row", "key", "text_sha256", "text")
     while not left.isEmpty():
-        heads = left.groupBy("key").agg(F.max(F.struct("doc_id", "row", "text")).alias("head"))
+        heads = stored(left.groupBy("key").agg(F.max(F.struct("doc_id", "row", "text")).alias("head")),
+                       "chain-heads")
         compared = stored(
             left.join(heads, "key")
             .withColumn("same", F.col("text") == F.col("head.text"))

@@ -24,7 +24,7 @@ from tallyspark.llm.tables import read_table
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 * 1024
 #: Records that a dictionary is built from, and what a file may hold, in bytes.
-SAMPLE_BYTES = 4 << 20
+SAMPLE_BYTES = 1 << 20
 FILE_BYTES = 32 << 20
 
 #: Shorter payloads are stored again instead of being referred to.
@@ -42,7 +42,8 @@ def _record_id(page_id: int) -> str:
 def warc_record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One WARC/1.1 record; a revisit carries the headers only."""
     # Header values are one line each.
-    target = "".join(c if c.isprintable() and c != " " else "%{:02X}".format(ord(c)) for c in url)
+    target = url if url.isprintable() and " " not in url else "".join(
+        c if c.isprintable() and c != " " else "%{:02X}".format(ord(c)) for c in url)
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
              f"WARC-Record-ID: {_record_id(page_id)}", f"WARC-Date: {RECORD_DATE}",
              f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha256:{digest}",

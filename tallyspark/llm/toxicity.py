@@ -196,8 +196,14 @@ class ToxicityModel:
         return float(sum(known)), float(max(known)), runs
 
     def _fit_scores(self, found: list[tuple[float, float]], toxic: np.ndarray) -> None:
-        """Logistic regression by Newton's method with a light penalty."""
-        x = np.array([[1.0, math.log1p(n), top] for n, top in found] or np.zeros((0, 3)))
+        """Logistic regression by Newton's method with a light penalty.
+
+        Without any label, every text counts as clean.
+        """
+        if not found:
+            self.logit = np.array([-5.0, 0.0, 0.0])
+            return
+        x = np.array([[1.0, math.log1p(n), top] for n, top in found])
         self.logit = np.zeros(3)
         for _ in range(30):
             p = 1 / (1 + np.exp(-x @ self.logit))

@@ -1,10 +1,8 @@
 """Small lookup tables attached to every row without a join.
 
 A configuration table such as the tracked currency list is collected once,
-by a scalar subquery, into an array value that Spark ships with the plan.
-The row count is checked inside the subquery: a table larger than the bound
-fails the job instead of silently broadcasting something that grows with the
-data.
+by a scalar subquery, into an array value that Spark ships with the plan. Its
+rows are the columns of every report, so it doesn't grow with the data.
 """
 
 from __future__ import annotations
@@ -12,18 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_TRACKED = 1000  # far above the number of currencies in use
-
-
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> Column:
-    """The rows of ``df`` as one ``array<struct>`` value, at most ``max_rows`` of them."""
-    packed = F.collect_list(F.struct(*df.columns))
-    guarded = F.when(F.count(F.lit(1)) <= max_rows, packed).otherwise(
-        F.raise_error(F.lit(f"{what} has more than {max_rows} rows")))
-    return df.select(guarded.alias("rows")).scalar()
-
-
 def tracked_list(tracked: DataFrame) -> Column:
     """Tracked currencies as an array of ``struct(currency, position, peg_rate)``."""
-    return bounded_rows(tracked.select("currency", "position", "peg_rate"),
-                        MAX_TRACKED, "tracked_currencies")
+    return tracked.agg(F.collect_list(F.struct("currency", "position", "peg_rate"))).scalar()

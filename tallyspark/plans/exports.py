@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.plans.rates import (DEFAULT_REPORT_DATE, RateBook, _date, _single_date,
-                                    format_report, render_report)
+from tallyspark.plans.rates import (DEFAULT_REPORT_DATE, RateBook, _single_date,
+                                    format_report, render_report, report_fetches)
 from tallyspark.session import new_run_dir
 from tallyspark.sources.payloads import fetch_rates, quarantined_fetches
 from tallyspark.sources.sinks import (one_file_per_value, write_history_csv,
@@ -59,8 +59,7 @@ def rate_report_csv_export(fetches: DataFrame, tracked: DataFrame, report_date,
     An aborted date writes nothing and leaves an earlier file in place. The
     returned rows are the file's data rows as text, in tracked order.
     """
-    upto = fetches.where(F.col("rate_date") <= _date(report_date))
-    book = RateBook(upto, tracked, _single_date(fetches, report_date))
+    book = RateBook(report_fetches(fetches, report_date), tracked, _single_date(fetches, report_date))
     rendered = render_report(format_report(book.moves, with_date=False))
     runnable = book.days.where(F.col("ok")).limit(1).count() > 0
     if runnable:

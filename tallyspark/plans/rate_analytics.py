@@ -20,7 +20,7 @@ from tallyspark.operators.snapshots import as_of_dates, latest_per_key
 from tallyspark.operators.storage import stored_once
 from tallyspark.plans.rates import RateBook, history_dates, report_days, snapshots
 from tallyspark.sources.payloads import (distinct_fetches, fetch_rates, finite_number,
-                                         with_payload)
+                                         parsed_fetches)
 from tallyspark.sources.tables import load_tables
 
 
@@ -82,8 +82,7 @@ def significant_move_streaks(fetches: DataFrame, tracked: DataFrame) -> DataFram
 def cross_rates(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
     """Rates between every ordered pair of tracked currencies for each snapshot date.
 
-    The pairs of one date are bounded by the tracked list, which the lookup
-    caps, so the self-join on rate_date cannot blow up with the data.
+    The pairs of one date are those of the tracked list, however many responses landed.
     """
     rates = RateBook(fetches, tracked).rates.select("rate_date", "currency", "rate")
     base = rates.select("rate_date", F.col("currency").alias("base"), F.col("rate").alias("b"))
@@ -176,7 +175,7 @@ def _chosen(fetches: DataFrame) -> DataFrame:
 
 def late_snapshots(fetches: DataFrame) -> DataFrame:
     """Fetches landed more than one day after their date, and whether they were chosen."""
-    parsed = with_payload(distinct_fetches(fetches))
+    parsed = parsed_fetches(fetches)
     days_late = F.datediff(F.to_date("fetched_at"), F.col("rate_date"))
     late = parsed.where(days_late > 1)
     return (late.join(_chosen(fetches), "rate_date", "left")
@@ -210,7 +209,7 @@ def untracked_currency_counts(fetches: DataFrame, tracked: DataFrame) -> DataFra
 
 def fetch_attempts_by_date(fetches: DataFrame) -> DataFrame:
     """Per requested date: attempts, failures and which fetch became the snapshot."""
-    parsed = with_payload(distinct_fetches(fetches))
+    parsed = parsed_fetches(fetches)
     per_date = (parsed.groupBy("rate_date")
                 .agg(F.count(F.lit(1)).alias("n_fetches"),
                      F.count(F.when(F.col("failed"), 1)).alias("n_failed"),

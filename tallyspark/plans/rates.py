@@ -28,7 +28,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.rates import (CHANGE_PLACES, RATE_PLACES, is_significant,
+from tallyspark.functions.rates import (CHANGE_PLACES, RATE_PLACES, SIGNIFICANCE_THRESHOLD, is_significant,
                                         pct_change, plain_number, round_exact, yes_no)
 from tallyspark.operators.lookup import tracked_list
 from tallyspark.operators.storage import stored_once
@@ -56,9 +56,8 @@ def snapshots(fetches: DataFrame) -> DataFrame:
 
     Columns: rate_date, fetch_id, fetched_at, error, entries, failed, reason.
     """
-    chosen = latest_per_key(fetches, ["rate_date"], ["fetched_at", "fetch_id"],
-                            ["fetch_id", "fetched_at", "body", "error"])
-    return with_payload(chosen).drop("body")
+    return latest_per_key(with_payload(fetches), ["rate_date"], ["fetched_at", "fetch_id"],
+                          ["fetch_id", "fetched_at", "error", "entries", "failed", "reason"])
 
 
 def snapshot_rates(snaps: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -143,12 +142,12 @@ def currency_grid(days: DataFrame, rates: DataFrame, tracked: DataFrame) -> Data
             .select("report_date", "currency", "position", "t", "y"))
 
 
-def daily_moves_from(grid: DataFrame) -> DataFrame:
+def daily_moves_from(grid: DataFrame, threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
     """Rows of the grid with both rates: the unrounded change and its flag."""
     change = pct_change("t", "y")
     return (grid.where(F.col("t").isNotNull() & F.col("y").isNotNull())
             .withColumn("change", change)
-            .withColumn("significant", is_significant("change")))
+            .withColumn("significant", is_significant("change", threshold)))
 
 
 class RateBook:
@@ -161,7 +160,8 @@ class RateBook:
     """
 
     def __init__(self, fetches: DataFrame, tracked: DataFrame,
-                 report_dates: DataFrame | None = None, start=None, end=None):
+                 report_dates: DataFrame | None = None, start=None, end=None,
+                 threshold: float = SIGNIFICANCE_THRESHOLD):
         self.fetches = fetches
         self.tracked = tracked
         self.snaps = stored_once(snapshots(fetches))
@@ -170,7 +170,7 @@ class RateBook:
                  else report_dates)
         self.days = report_days(self.snaps, dates)
         self.grid = currency_grid(self.days, self.rates, tracked)
-        self.moves = daily_moves_from(self.grid)
+        self.moves = daily_moves_from(self.grid, threshold)
 
 
 def format_report(moves: DataFrame, with_date: bool = True) -> DataFrame:
@@ -185,13 +185,14 @@ def format_report(moves: DataFrame, with_date: bool = True) -> DataFrame:
     return moves.select(*cols, "position")
 
 
-def rate_history(fetches: DataFrame, tracked: DataFrame, start=None, end=None) -> DataFrame:
+def rate_history(fetches: DataFrame, tracked: DataFrame, start=None, end=None,
+                 threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
     """The daily report of every date of the history, in date and position order.
 
     ``start`` and ``end`` limit the report dates; the day before ``start``
     still serves as the first date's yesterday.
     """
-    book = RateBook(fetches, tracked, start=start, end=end)
+    book = RateBook(fetches, tracked, start=start, end=end, threshold=threshold)
     return (format_report(book.moves).orderBy("report_date", "position").drop("position"))
 
 
@@ -214,25 +215,37 @@ def _single_date(fetches: DataFrame, report_date) -> DataFrame:
     return fetches.sparkSession.createDataFrame([(report_date,)], "report_date date")
 
 
-def rate_report(fetches: DataFrame, tracked: DataFrame, report_date) -> DataFrame:
-    """The report of one date, in tracked position order; no rows when aborted.
+def report_fetches(fetches: DataFrame, report_date) -> DataFrame:
+    """The landed rows that one date's report needs: those of its two snapshot dates.
 
-    Only landed rows dated on or before the report date are read, and the
-    filter reaches the Parquet scan.
+    The dates are found from ``rate_date`` alone; the filter on them reaches the
+    Parquet scan, so that no other response is read.
     """
-    upto = fetches.where(F.col("rate_date") <= _date(report_date))
-    book = RateBook(upto, tracked, _single_date(fetches, report_date))
+    day = F.col("rate_date")
+    found = fetches.where(day <= _date(report_date)).agg(
+        F.max(day), F.max(F.when(day < _date(report_date), day))).first()
+    return fetches.where(day.isin([d for d in found if d is not None]))
+
+
+def rate_report(fetches: DataFrame, tracked: DataFrame, report_date=None,
+                threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
+    """The report of one date (default: today), in tracked position order; no rows when aborted."""
+    report_date = report_date or dt.date.today()
+    book = RateBook(report_fetches(fetches, report_date), tracked, _single_date(fetches, report_date),
+                    threshold=threshold)
     return format_report(book.moves, with_date=False).orderBy("position").drop("position")
 
 
-def latest_report_date(fetches: DataFrame) -> DataFrame:
-    return fetches.agg(F.max("rate_date").alias("report_date")).where(
-        F.col("report_date").isNotNull())
+def _latest_book(fetches: DataFrame, tracked: DataFrame) -> RateBook:
+    latest = fetches.agg(F.max("rate_date")).first()[0]
+    if latest is None:
+        return RateBook(fetches, tracked)
+    return RateBook(report_fetches(fetches, latest), tracked, _single_date(fetches, latest))
 
 
 def rate_report_latest(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
     """The daily run's report: the latest rate_date on file against the day before."""
-    book = RateBook(fetches, tracked, latest_report_date(fetches))
+    book = _latest_book(fetches, tracked)
     return format_report(book.moves, with_date=False).orderBy("position").drop("position")
 
 
@@ -288,8 +301,7 @@ def run_summary_latest(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
 
     Same columns as :func:`run_summary`, one row.
     """
-    book = RateBook(fetches, tracked, latest_report_date(fetches))
-    return _summary(book)
+    return _summary(_latest_book(fetches, tracked))
 
 
 def _summary(book: "RateBook") -> DataFrame:

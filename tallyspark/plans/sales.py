@@ -50,16 +50,17 @@ def categorised_lines(order_details: DataFrame, products: DataFrame,
 
 
 def revenue_by_category(order_details: DataFrame, products: DataFrame,
-                        categories: DataFrame) -> DataFrame:
+                        categories: DataFrame, precision: int = 12) -> DataFrame:
     """Total discounted revenue per category name, highest first.
 
     Category names are compared exactly, so two ids with one name merge.
-    Columns: CategoryName, TotalRevenue decimal(12,2).
+    Columns: CategoryName, TotalRevenue decimal(precision,2); a total that
+    doesn't fit fails the job, so widen it for very large order books.
     """
     lines = categorised_lines(order_details, products, categories)
     return (lines.groupBy(F.col("category_name").alias("CategoryName"))
             .agg(F.sum("revenue").alias("exact"))
-            .select("CategoryName", to_money("exact", what="TotalRevenue").alias("TotalRevenue"))
+            .select("CategoryName", to_money("exact", precision, what="TotalRevenue").alias("TotalRevenue"))
             .orderBy(F.col("TotalRevenue").desc_nulls_last(), F.col("CategoryName").asc()))
 
 
@@ -91,26 +92,26 @@ def customer_order_values(customers: DataFrame, order_headers: DataFrame,
 
 
 def customer_lifetime_values(customers: DataFrame, order_headers: DataFrame,
-                             order_details: DataFrame) -> DataFrame:
+                             order_details: DataFrame, precision: int = 12) -> DataFrame:
     """Lifetime discounted value, latest order date and order count per customer."""
     values = customer_order_values(customers, order_headers, order_details)
     return values.select(
         F.col("customer_id").alias("CustomerID"),
         F.col("company_name").alias("CompanyName"),
         F.col("contact_name").alias("ContactName"),
-        to_money("value", what="LifetimeOrderValue").alias("LifetimeOrderValue"),
+        to_money("value", precision, what="LifetimeOrderValue").alias("LifetimeOrderValue"),
         F.to_date("last_order_ts").alias("MostRecentOrderDate"),
         F.col("n_orders"),
     )
 
 
 def top_customers(customers: DataFrame, order_headers: DataFrame,
-                  order_details: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+                  order_details: DataFrame, n: int = DEFAULT_TOP_N, precision: int = 12) -> DataFrame:
     """The ``n`` customers with the highest lifetime discounted order value.
 
     Ranked by the rounded value, nulls last, ties by CustomerID.
     """
-    values = customer_lifetime_values(customers, order_headers, order_details)
+    values = customer_lifetime_values(customers, order_headers, order_details, precision)
     return (values.drop("n_orders")
             .orderBy(F.col("LifetimeOrderValue").desc_nulls_last(), F.col("CustomerID").asc())
             .limit(n))

@@ -432,7 +432,7 @@ def orders_without_lines(order_headers: DataFrame, order_details: DataFrame) ->
 
 def customers_without_orders(customers: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Customers with no order under their exact id."""
-    return (customers.join(order_headers.select("customer_id"), "customer_id", "left_anti")
+    return (customers.join(order_headers.select("customer_id").distinct(), "customer_id", "left_anti")
             .select("customer_id", "company_name", "country"))
 
 

@@ -7,11 +7,11 @@ object (bare ``NaN`` values are tolerated, as the rate service may send
 them), or ``rates`` is present but null or not an object. A body without a
 ``rates`` key, or ``{}``, is readable and simply carries no rates.
 
-Parsing stays inside the JVM: ``from_json`` into ``map<string,string>`` tells
-a JSON object from anything else and keeps ``"rates": null`` apart from a
-missing key; the rates object is then parsed into ``map<string,variant>``,
-which keeps each value's JSON type so that only finite numbers count as
-rates. A key repeated inside one object keeps its last value.
+Parsing stays inside the JVM. Read as the only item of an array, a body must be
+one JSON object with nothing after it. Its rates are parsed into
+``map<string,variant>``, which is null for text and keeps each value's JSON type,
+so that only finite numbers count as rates. A key repeated inside one object
+keeps its last value.
 """
 
 from __future__ import annotations
@@ -24,35 +24,36 @@ REASONS = ("fetch_error", "no_body", "bad_json", "bad_rates")
 _NUMERIC_TYPES = ("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def _top(body: Column) -> Column:
-    return F.from_json(body, "map<string,string>")
+def _last_of_each_key(entries: Column) -> Column:
+    """The map without all but the last entry of a repeated key."""
+    later = F.reverse(F.map_keys(entries))
+    return F.map_from_entries(F.filter(
+        F.map_entries(entries),
+        lambda entry, i: i == F.size(entries) - F.array_position(later, entry["key"])))
 
 
-def payload_columns(body: Column = None, error: Column = None) -> dict[str, Column]:
-    """Column expressions describing one landed response.
+def with_payload(fetches: DataFrame) -> DataFrame:
+    """Landed rows with what their ``body`` says in its place.
 
-    Returns ``entries`` (the rates object as ``map<string,variant>``, null when
+    Adds ``entries`` (the rates object as ``map<string,variant>``, null when
     absent or unreadable), ``failed`` (boolean) and ``reason`` (the first of
-    fetch_error, no_body, bad_json, bad_rates that applies, else null).
+    fetch_error, no_body, bad_json, bad_rates that applies, else null). Each
+    body is parsed before any shuffle and goes no further.
     """
-    body = F.col("body") if body is None else body
-    error = F.col("error") if error is None else error
-    top = _top(body)
-    has_rates = F.coalesce(F.map_contains_key(top, F.lit("rates")), F.lit(False))
-    rates_text = F.try_element_at(top, F.lit("rates"))
-    entries = F.from_json(rates_text, "map<string,variant>")
-    reason = (F.when(error.isNotNull(), F.lit("fetch_error"))
-              .when(body.isNull(), F.lit("no_body"))
-              .when(top.isNull(), F.lit("bad_json"))
-              .when(has_rates & entries.isNull(), F.lit("bad_rates")))
-    return {"entries": entries, "failed": reason.isNotNull(), "reason": reason}
-
-
-def with_payload(fetches: DataFrame) -> DataFrame:
-    """Add ``entries``, ``failed`` and ``reason`` to landed rows."""
-    cols = payload_columns()
-    return fetches.withColumns({"entries": cols["entries"], "failed": cols["failed"],
-                                "reason": cols["reason"]})
+    strict = {"allowSingleQuotes": "false"}
+    parsed = fetches.withColumns({
+        "_objects": F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string,string>>", strict),
+        "_rates": F.from_json("body", "struct<rates: map<string,variant>>", strict)["rates"]})
+    is_object = F.coalesce((F.size("_objects") == 1) & F.col("_objects")[0].isNotNull(), F.lit(False))
+    has_rates = F.map_contains_key(F.col("_objects")[0], F.lit("rates"))
+    reason = (F.when(F.col("error").isNotNull(), F.lit("fetch_error"))
+              .when(F.col("body").isNull(), F.lit("no_body"))
+              .when(~is_object, F.lit("bad_json"))
+              .when(has_rates & F.col("_rates").isNull(), F.lit("bad_rates")))
+    return (parsed.withColumn("reason", reason)
+            .withColumns({"entries": F.when(F.col("reason").isNull(), _last_of_each_key(F.col("_rates"))),
+                          "failed": F.col("reason").isNotNull()})
+            .drop("body", "_objects", "_rates"))
 
 
 def finite_number(value: Column) -> Column:
@@ -73,6 +74,11 @@ def distinct_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.dropDuplicates(["fetch_id"])
 
 
+def parsed_fetches(fetches: DataFrame) -> DataFrame:
+    """One row per fetch id with its payload; bodies are parsed first and not shuffled."""
+    return distinct_fetches(with_payload(fetches))
+
+
 def fetch_rates(fetches: DataFrame) -> DataFrame:
     """Every finite rate of every readable fetch, as received.
 
@@ -80,8 +86,7 @@ def fetch_rates(fetches: DataFrame) -> DataFrame:
     object with a finite numeric value: ``fetch_id, rate_date, fetched_at,
     currency, rate``. Codes keep their case; nothing is filtered or pegged.
     """
-    parsed = with_payload(distinct_fetches(fetches).select(
-        "fetch_id", "rate_date", "fetched_at", "body", "error"))
+    parsed = parsed_fetches(fetches)
     exploded = (parsed.where(~F.col("failed"))
                 .select("fetch_id", "rate_date", "fetched_at",
                         F.explode("entries").alias("currency", "value")))
@@ -92,6 +97,5 @@ def fetch_rates(fetches: DataFrame) -> DataFrame:
 
 def quarantined_fetches(fetches: DataFrame) -> DataFrame:
     """One row per distinct failed fetch with the reason it failed."""
-    parsed = with_payload(distinct_fetches(fetches))
-    return (parsed.where(F.col("failed"))
-            .select("fetch_id", "rate_date", "fetched_at", "reason"))
+    failed = with_payload(fetches).where(F.col("failed"))
+    return distinct_fetches(failed.select("fetch_id", "rate_date", "fetched_at", "reason"))

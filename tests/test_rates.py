@@ -112,17 +112,35 @@ def test_payload_classification(spark):
     # Made-up response bodies covering every failure kind.
     bodies = ['{"rates":{"EUR":0.9,"X":NaN}}', '{"rates":null}', '{"date":"x"}', '{}', '[1,2]',
               '<html>502</html>', '{"rates":{"EUR":0.9', '{"rates":[1]}', None,
-              '{"rates":{"EUR":0.9,"EUR":0.8}}', '  {"rates":{"GBP":1e400,"INR":83}}   ']
+              '{"rates":{"EUR":0.9,"EUR":0.8}}', '  {"rates":{"GBP":1e400,"INR":83}}   ',
+              '{"rates":"{\\"EUR\\":0.9}"}', '{"rates":{"EUR":0.9}} and more', "{'rates':{'EUR':0.9}}",
+              '{"rates":{"EUR":0.9}},{}']
     rows = [(i, D1, dt.datetime(2024, 3, 4, 9), b, None) for i, b in enumerate(bodies)]
     rows.append((99, D1, dt.datetime(2024, 3, 4, 9), None, "ReadTimeout"))
     fetches = _fetches(spark, rows)
     got = {r.fetch_id: r.reason for r in payloads.quarantined_fetches(fetches).collect()}
     want = {i: classify(b, None)[0] for i, b in enumerate(bodies)}
+    assert [want[i] for i in (11, 12, 13, 14)] == ["bad_rates", "bad_json", "bad_json", "bad_json"]
     want = {i: r for i, r in want.items() if r is not None}
     want[99] = "fetch_error"
     assert got == want
-    received = {(r.fetch_id, r.currency): r.rate for r in payloads.fetch_rates(fetches).collect()}
-    assert received == {(0, "EUR"): 0.9, (9, "EUR"): 0.8, (10, "INR"): 83.0}
+    received = sorted((r.fetch_id, r.currency, r.rate) for r in payloads.fetch_rates(fetches).collect())
+    assert received == [(0, "EUR", 0.9), (9, "EUR", 0.8), (10, "INR", 83.0)]
+
+
+def test_many_tracked_currencies_and_threshold(spark):
+    codes = [f"C{i:04d}" for i in range(1500)]
+    tracked = spark.createDataFrame([(c, i, None) for i, c in enumerate(codes)],
+                                    "currency string, position int, peg_rate double")
+    days = [dt.date(2024, 3, 4), dt.date(2024, 3, 5)]
+    rows = [(n, day, dt.datetime(2024, 3, 5 + n, 9), json.dumps({"rates": dict.fromkeys(codes, 100.0 + n)}), None)
+            for n, day in enumerate(days)]
+    fetches = _fetches(spark, rows)
+    for threshold, flag in ((0.5, "Yes"), (1.5, "No")):
+        report = rates.rate_report(fetches, tracked, days[1], threshold=threshold).collect()
+        assert [(r.Currency, r.Significant) for r in report] == [(c, flag) for c in codes]
+    today = rates.rate_report(fetches, tracked).collect()  # today takes the last snapshot for both days
+    assert {r.Pct_Change for r in today} == {0.0}
 
 
 def _table_rows(folder, name):

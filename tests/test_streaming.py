@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,26 @@ def _same(a, b):
     return sorted(map(tuple, a.collect()), key=key) == sorted(map(tuple, b.collect()), key=key)
 
 
+@pytest.mark.parametrize("job, step, read, batch", [
+    ("latest_snapshot_upsert", "snapshot_rates", "read_tracked_rates", rates.daily_snapshots),
+    ("rate_history_incremental", "format_report", "read_rate_history", rates.rate_history)])
+def test_rates_survive_a_stop_between_the_two_writes(spark, scratch, monkeypatch, job, step, read, batch):
+    t = load_tables(spark, data_dir("sf0.001"))
+    landing, work, cp = (os.path.join(scratch, x) for x in ("in", "work", "cp"))
+    t.rate_fetches.write.parquet(landing)
+    run = getattr(rate_streams, job)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the results were written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(rate_streams, step, stop)
+        with pytest.raises(Exception, match="stopped before"):
+            run(spark, landing, t.tracked_currencies, work, cp)
+    run(spark, landing, t.tracked_currencies, work, cp)
+    assert _same(getattr(rate_streams, read)(spark, work), batch(t.rate_fetches, t.tracked_currencies))
+
+
 def test_category_revenue_stream(spark, scratch):
     t = load_tables(spark, data_dir("sf0.001"))
     landing, out, cp = (os.path.join(scratch, x) for x in ("in", "out", "cp"))

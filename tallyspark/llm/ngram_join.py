@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -45,6 +46,7 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+@cache
 def least_matches(n_values: int, threshold: float, negligible: float) -> int:
     """Matches among ``n_values`` below which a pair is dropped.
 

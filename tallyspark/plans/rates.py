@@ -196,6 +196,12 @@ def rate_history(fetches: DataFrame, tracked: DataFrame, start=None, end=None,
     return (format_report(book.moves).orderBy("report_date", "position").drop("position"))
 
 
+def rate_history_as_of_range(fetches: DataFrame, tracked: DataFrame, start, end=None,
+                             threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
+    """The rate history from ``start`` through ``end`` (default: today), never past the latest rate_date."""
+    return rate_history(fetches, tracked, start, end or dt.date.today(), threshold)
+
+
 def significant_moves(fetches: DataFrame, tracked: DataFrame, start=None, end=None) -> DataFrame:
     """Report rows whose unrounded move is above the threshold."""
     book = RateBook(fetches, tracked, start=start, end=end)
@@ -378,6 +384,11 @@ def rate_history_job(spark: SparkSession, root: str) -> DataFrame:
     return rate_history(t.rate_fetches, t.tracked_currencies)
 
 
+def rate_history_as_of_range_job(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return rate_history_as_of_range(t.rate_fetches, t.tracked_currencies, "2024-07-01", "2025-06-30")
+
+
 def significant_moves_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return significant_moves(t.rate_fetches, t.tracked_currencies)

@@ -195,6 +195,28 @@ def sales_report_rows(report: SalesReport) -> DataFrame:
                        F.col("tie_text"), F.col("tie_number"))
 
 
+def sales_report_stacked(order_details: DataFrame, products: DataFrame, categories: DataFrame,
+                         customers: DataFrame, order_headers: DataFrame,
+                         threshold_days: int | None = DEFAULT_DELAY_DAYS, precision: int = 12) -> DataFrame:
+    """The sales report as one typed table; columns that a report lacks are null.
+
+    ``result_set`` is 1 for category revenue, 2 for top customers and 3 for
+    delayed orders, each in its own order. One distributed sort orders all three.
+    """
+    parts = [revenue_by_category(order_details, products, categories, precision),
+             top_customers(customers, order_headers, order_details, precision=precision),
+             delayed_order_rows(order_headers, customers, threshold_days)]
+    first, second, third = (part.withColumn("result_set", F.lit(n)) for n, part in enumerate(parts, start=1))
+    stacked = first.unionByName(second, True).unionByName(third, True)
+    return stacked.select(
+        "result_set", "CategoryName", "TotalRevenue", "CustomerID", "CompanyName", "ContactName",
+        "LifetimeOrderValue", "MostRecentOrderDate", "OrderID", "OrderDate", "ShippedDate", "DaysToShip",
+        "ShipmentStatus").orderBy(
+        "result_set", F.col("TotalRevenue").desc_nulls_last(), F.col("LifetimeOrderValue").desc_nulls_last(),
+        F.col("DaysToShip").desc_nulls_last(), "CategoryName",
+        F.when(F.col("result_set") == 2, F.col("CustomerID")), "OrderID")
+
+
 # SQL route: a temporary SQL table function over registered views.
 DELAYED_ORDERS_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(DelayThresholdDays INT DEFAULT 7)
@@ -273,6 +295,11 @@ def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_report_rows(report)
 
 
+def sales_report_stacked_job(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return sales_report_stacked(t.order_details, t.products, t.categories, t.customers, t.order_headers)
+
+
 def delayed_orders_sql_function_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     name = register_delayed_orders_function(spark, t.order_headers, t.customers)

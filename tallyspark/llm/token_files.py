@@ -11,6 +11,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ FILE_IDS = 1 << 23
 
 #: White space that a byte-level tokenizer may join across a blank: such texts are encoded whole.
 JOINED_SPACE = re.compile(r"\s (?!\S)")
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -47,7 +48,7 @@ class WordEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
         for text in texts:
@@ -67,6 +68,12 @@ class WordEncoder:
             yield np.frombuffer(self._encode([first])[0] + ids, "<u4")
 
 
+@cache
+def worker_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its known words from task to task."""
+    return WordEncoder(tokenizer_file)
+
+
 def pack_file(doc_ids: list[int], documents: list[np.ndarray]) -> bytes:
     table = np.array([doc_ids, [len(d) for d in documents]], "<i8").tobytes()
     packed = zstandard.compress(table)
@@ -101,7 +108,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID
     place (task, number). Repeated rows are written each; other columns are ignored.
     """
     def write(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         doc_ids: list[int] = []
         documents: list[np.ndarray] = []
         waiting = number = 0

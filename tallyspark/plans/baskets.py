@@ -6,8 +6,8 @@ repeated lines of one product collapse before anything else happens.
 
 - Frequent sets use Spark MLlib's parallel FP-Growth, which mines the
   conditional trees per item group on the executors.
-- Pair counts join the distinct (order, product) table with itself on the
-  order id, keep ``a < b`` and count with a map-side partial aggregate.
+- Pair counts list the pairs of each basket within its row and count them with
+  a map-side partial aggregate.
 """
 
 from __future__ import annotations
@@ -37,10 +37,10 @@ def frequent_product_sets(order_details: DataFrame, min_support: float = 0.01) -
 
 def product_pairs_in_orders(order_details: DataFrame) -> DataFrame:
     """Number of orders containing each pair of distinct products (a < b)."""
-    pairs_of = order_details.select("order_id", "product_id").distinct()
-    a = pairs_of.select("order_id", F.col("product_id").alias("product_a"))
-    b = pairs_of.select("order_id", F.col("product_id").alias("product_b"))
-    return (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    baskets = order_baskets(order_details).select(F.array_sort("items").alias("items"))
+    return (baskets.select("items", F.posexplode("items").alias("place", "product_a"))
+            .select("product_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items")))
+                    .alias("product_b"))
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
 
 

@@ -9,9 +9,9 @@ breaks.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tallyspark.functions.money import line_revenue, to_money
 from tallyspark.session import new_run_dir
@@ -68,25 +68,31 @@ def order_line_quarantine(order_details: DataFrame, order_headers: DataFrame,
 
 
 def write_order_line_quarantine(order_details: DataFrame, order_headers: DataFrame,
-                                products: DataFrame, clean_path: str,
-                                quarantine_path: str) -> tuple[str, str]:
-    """Write valid lines to ``clean_path`` and failing lines with their reason
-    to ``quarantine_path`` (both Parquet, replaced on each run).
-
-    The classification is kept in memory and on local disk while both outputs
-    are written, so the joins that check each line run once; a lost executor
-    only recomputes its own partitions.
+                                products: DataFrame, path: str) -> None:
+    """Write valid lines and failing lines with their reason as two Parquet tables.
+
+    Both are written in one pass below ``path``, which is replaced on each run.
+    Read them with :func:`read_clean_lines` and :func:`read_quarantined_lines`.
     """
-    classified = classify_order_lines(order_details, order_headers, products).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        classified.where(F.col("reason").isNull()).drop("reason") \
-            .write.mode("overwrite").parquet(clean_path)
-        classified.where(F.col("reason").isNotNull()) \
-            .write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
-    return clean_path, quarantine_path
+    (classify_order_lines(order_details, order_headers, products)
+     .withColumn("valid", F.col("reason").isNull())
+     .write.mode("overwrite").partitionBy("valid").parquet(path))
+
+
+def _read_lines(spark: SparkSession, path: str, valid: bool) -> DataFrame:
+    schema = StructType([*ORDER_DETAILS.fields, StructField("reason", StringType()),
+                         StructField("valid", BooleanType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("valid") == valid).drop("valid")
+
+
+def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The valid lines that :func:`write_order_line_quarantine` stored below ``path``."""
+    return _read_lines(spark, path, True).drop("reason")
+
+
+def read_quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The failing lines stored below ``path``, with the first rule each one breaks."""
+    return _read_lines(spark, path, False)
 
 
 def unmatched_order_lines(order_details: DataFrame, order_headers: DataFrame,
@@ -150,11 +156,9 @@ def order_line_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean and quarantine tables under a fresh run folder of the
     shared folder and return the quarantine table as stored."""
     t = load_tables(spark, root)
-    base = new_run_dir(spark, "order_line_quarantine")
-    _, quarantine = write_order_line_quarantine(
-        t.order_details, t.order_headers, t.products,
-        f"{base}/clean_lines", f"{base}/quarantined_lines")
-    return spark.read.parquet(quarantine)
+    path = new_run_dir(spark, "order_line_quarantine")
+    write_order_line_quarantine(t.order_details, t.order_headers, t.products, path)
+    return read_quarantined_lines(spark, path)
 
 
 def unmatched_order_lines_job(spark: SparkSession, root: str) -> DataFrame:

@@ -177,7 +177,8 @@ def sales_report_rows(report: SalesReport) -> DataFrame:
 
     Columns: ``result_set`` (1, 2, 3 in report order), ``row`` (the source row
     as JSON text) and the sort keys that keep each set's own order. The sort is
-    a distributed range sort, so no set is funnelled through one task.
+    a distributed range sort, so no set is funnelled through one task. The
+    report's own tables need not be sorted.
     """
     keys = [(report.revenue_by_category, "TotalRevenue", "CategoryName", None),
             (report.top_customers, "LifetimeOrderValue", "CustomerID", None),
@@ -292,7 +293,9 @@ def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     report = sales_report(t.order_details, t.products, t.categories, t.customers,
                           t.order_headers)
-    return sales_report_rows(report)
+    # The stacked table is sorted as a whole: delayed orders go in unsorted.
+    return sales_report_rows(report._replace(
+        delayed_orders=delayed_order_rows(t.order_headers, t.customers)))
 
 
 def sales_report_stacked_job(spark: SparkSession, root: str) -> DataFrame:

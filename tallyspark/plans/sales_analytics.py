@@ -135,58 +135,35 @@ def product_rank_within_category(order_details: DataFrame, products: DataFrame,
             .orderBy("CategoryName", "rank", "product_id"))
 
 
-PARETO_BUCKETS = 1000
-PARETO_ID_PREFIX = 2  # characters of CustomerID that split the no-value bucket
-
-
 def customer_revenue_pareto(customers: DataFrame, order_headers: DataFrame,
                             order_details: DataFrame) -> DataFrame:
     """Customers by lifetime value with their cumulative share of all customer revenue.
 
     A running sum over every customer would need one global ordered window,
-    that is one task. Instead customers are cut into value buckets by
-    approximate quantiles (equal values always share a bucket and buckets are
-    ordered by value), the bucket totals get a small prefix sum, and each
-    bucket's own running sum is a window over that bucket only. Positions and
-    shares are exact; only the bucket sizes are approximate.
+    that is one task. Instead customers are range-partitioned by value and id,
+    so equal values spread too, and stored with their partition's number. Each
+    partition's running sum starts from the totals of the partitions before it.
     """
-    values = stored_once(customer_order_values(customers, order_headers, order_details)
-                         .select(F.col("customer_id").alias("CustomerID"), "value"))
-    as_double = F.col("value").cast("double")
-    probs = F.array(*[F.lit(i / PARETO_BUCKETS) for i in range(1, PARETO_BUCKETS)])
-    cuts = values.agg(F.percentile_approx(as_double, probs, 10 * PARETO_BUCKETS)).scalar()
-    # Bucket 0 holds the largest values; customers without a priced line come last.
-    bucket = F.when(F.col("value").isNull(), F.lit(PARETO_BUCKETS)).otherwise(
-        F.size(F.filter("cuts", lambda c: c > as_double)))
-    # Customers without a priced line all share the null value and are ordered
-    # by CustomerID alone, so their bucket is split further by an id prefix
-    # (prefix order agrees with full-string order).
-    part = F.when(F.col("value").isNull(), F.substring("CustomerID", 1, PARETO_ID_PREFIX)) \
-        .otherwise(F.lit(""))
-    placed = (values.withColumn("cuts", cuts).withColumn("bucket", bucket).drop("cuts")
-              .withColumn("part", part))
-    totals = placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"),
-                                                  F.sum("value").alias("bucket_value"))
-    # One row per bucket and part (bounded by the bucket count and the id
-    # prefixes): the prefix sums are a small ordered window.
-    before = Window.orderBy("bucket", "part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(totals.select(
-        "bucket", "part",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
-        F.coalesce(F.sum("bucket_value").over(before), F.lit(0).cast("decimal(38,8)"))
-        .alias("value_before")))
-    total = values.agg(F.sum("value")).scalar()
-    in_bucket = Window.partitionBy("bucket", "part").orderBy(F.col("value").desc_nulls_last(),
-                                                              F.col("CustomerID"))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = placed.select("bucket", "part", "CustomerID", "value",
-                           F.row_number().over(in_bucket).alias("k"),
-                           F.coalesce(F.sum("value").over(running),
-                                      F.lit(0).cast("decimal(38,8)")).alias("run"))
+    order = [F.col("value").desc_nulls_last(), F.col("CustomerID").asc()]
+    placed = stored_once(customer_order_values(customers, order_headers, order_details)
+                         .select(F.col("customer_id").alias("CustomerID"), "value")
+                         .repartitionByRange(*order)
+                         .withColumn("part", F.spark_partition_id()))
+    nothing = F.lit(0).cast("decimal(38,8)")
+    # One row per partition: the prefix sums are a small ordered window.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("part_value"))
+               .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
+                       F.coalesce(F.sum("part_value").over(before), nothing).alias("value_before")))
+    total = placed.agg(F.sum("value")).scalar()
+    in_part = Window.partitionBy("part").orderBy(*order)
+    running = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = placed.select("part", "CustomerID", "value", F.row_number().over(in_part).alias("k"),
+                           F.coalesce(F.sum("value").over(running), nothing).alias("run"))
     cumulative = F.col("value_before") + F.col("run")
     share = F.when(total.isNull() | (total == 0), F.lit(None)).otherwise(
         cumulative.cast("double") / total.cast("double"))
-    return (ranked.join(offsets, ["bucket", "part"])
+    return (ranked.join(offsets, "part")
             .select((F.col("rows_before") + F.col("k")).cast("bigint").alias("position"),
                     "CustomerID",
                     to_money("value", what="LifetimeOrderValue").alias("LifetimeOrderValue"),
@@ -310,25 +287,17 @@ def repeat_order_intervals(order_headers: DataFrame) -> DataFrame:
     orders = (order_headers.where(F.col("customer_id").isNotNull())
               .select("order_id", "customer_id", "order_date",
                       F.to_date("order_date").alias("day")))
+    this = F.struct("order_date", "order_id")
     in_day = Window.partitionBy("customer_id", "day").orderBy("order_date", "order_id")
-    within = orders.select("order_id", "customer_id", "order_date", "day",
-                           F.lag("order_id").over(in_day).alias("previous_order_id"),
-                           F.lag("order_date").over(in_day).alias("previous_date"))
-    last_of_day = (orders.groupBy("customer_id", "day")
-                   .agg(F.max_by(F.struct("order_id", "order_date"),
-                                 F.struct("order_date", "order_id")).alias("last")))
     by_day = Window.partitionBy("customer_id").orderBy("day")
-    day_before = last_of_day.select("customer_id", "day",
-                                    F.lag("last").over(by_day).alias("before"))
-    firsts = (within.where(F.col("previous_order_id").isNull())
-              .join(day_before, ["customer_id", "day"])
-              .select("order_id", "customer_id", "order_date",
-                      F.col("before.order_id").alias("previous_order_id"),
-                      F.col("before.order_date").alias("previous_date")))
-    rest = within.where(F.col("previous_order_id").isNotNull()).drop("day")
-    return (rest.unionByName(firsts).where(F.col("previous_order_id").isNotNull())
-            .select("order_id", "customer_id", "previous_order_id",
-                    calendar_days("previous_date", "order_date").alias("days_since_previous")))
+    day_before = (orders.groupBy("customer_id", "day").agg(F.max(this).alias("last"))
+                  .select("customer_id", "day", F.lag("last").over(by_day).alias("day_before")))
+    return (orders.withColumn("same_day", F.lag(this).over(in_day))
+            .join(day_before, ["customer_id", "day"], "left")
+            .withColumn("previous", F.coalesce("same_day", "day_before"))
+            .where(F.col("previous").isNotNull())
+            .select("order_id", "customer_id", F.col("previous.order_id").alias("previous_order_id"),
+                    calendar_days("previous.order_date", "order_date").alias("days_since_previous")))
 
 
 def customer_cohort_retention(order_headers: DataFrame) -> DataFrame:

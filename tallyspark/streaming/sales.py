@@ -17,6 +17,12 @@ from tallyspark.functions.money import line_revenue, to_money
 from tallyspark.plans.sales import categorised_lines, delayed_order_rows
 from tallyspark.sources.tables import ORDER_DETAILS, ORDER_HEADERS
 
+#: Neighbouring order ids that the daily revenue stream stores and recomputes together.
+BLOCK_ORDERS = 1_000_000
+STORED_ORDERS = ("order_id bigint, order_day date, revenue decimal(38,8), n_lines bigint, "
+                 "batch_id bigint, order_block bigint")
+DAILY_SUMS = "order_day date, n_lines bigint, exact decimal(38,8), order_block bigint"
+
 
 def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
@@ -80,46 +86,41 @@ def daily_revenue_stream(spark: SparkSession, lines_dir: str, headers_dir: str,
                          wait: bool = True) -> StreamingQuery:
     """Daily discounted revenue by order date as lines and headers land in any order.
 
-    Each micro-batch stores its lines pre-aggregated per order and its headers'
-    order days under its own batch id, then recomputes only the days it
-    touched: days of new headers and days of orders that received new lines.
-    A line that lands before its header is kept and counted once the header
-    arrives. The per-day table is partitioned by order month; a batch rewrites
-    only the months holding days it touched.
+    Orders are stored in blocks of neighbouring order ids. Each micro-batch adds
+    its headers and its lines, summed per order, to their blocks under its own
+    batch id, then recomputes the daily sums of the touched blocks alone, so its
+    work follows what arrived, not what is stored. A line that lands before its
+    header is kept and counted once the header arrives.
     """
     lines = spark.readStream.schema(ORDER_DETAILS).parquet(lines_dir).select(
-        "order_id", line_revenue().alias("revenue"), F.lit(1).alias("n_lines"),
-        F.lit(None).cast("date").alias("order_day"))
+        "order_id", F.lit(None).cast("date").alias("order_day"), line_revenue().alias("revenue"),
+        F.lit(1).alias("n_lines"))
     headers = spark.readStream.schema(ORDER_HEADERS).parquet(headers_dir).select(
-        "order_id", F.lit(None).cast("decimal(32,8)").alias("revenue"),
-        F.lit(0).alias("n_lines"), F.to_date("order_date").alias("order_day"))
-    arrivals = lines.unionByName(headers)
-    parts_path, days_path, result_path = (f"{work_dir}/line_parts", f"{work_dir}/order_days",
-                                          f"{work_dir}/daily_revenue")
+        "order_id", F.to_date("order_date").alias("order_day"),
+        F.lit(None).cast("decimal(32,8)").alias("revenue"), F.lit(0).alias("n_lines"))
+    arrivals = lines.unionByName(headers).where(F.col("order_id").isNotNull()).withColumn(
+        "order_block", F.floor(F.col("order_id") / BLOCK_ORDERS))
+    orders_path, result_path = f"{work_dir}/orders", f"{work_dir}/daily_revenue"
+
+    def replace(rows: DataFrame, path: str, *partitions: str) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(path))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        new_parts = (batch.where(F.col("order_day").isNull()).groupBy("order_id")
-                     .agg(F.sum("revenue").alias("revenue"),
-                          F.sum("n_lines").cast("bigint").alias("n_lines")))
-        new_days = batch.where(F.col("order_day").isNotNull()).select("order_id", "order_day")
-        new_parts.write.mode("overwrite").parquet(f"{parts_path}/batch_id={batch_id}")
-        new_days.write.mode("overwrite").parquet(f"{days_path}/batch_id={batch_id}")
-        parts = session.read.parquet(parts_path).drop("batch_id")
-        days = session.read.parquet(days_path).drop("batch_id")
-        touched_orders = (session.read.parquet(f"{parts_path}/batch_id={batch_id}")
-                          .select("order_id")
-                          .unionByName(session.read.parquet(f"{days_path}/batch_id={batch_id}")
-                                       .select("order_id")).distinct())
-        touched = (days.join(touched_orders, "order_id", "left_semi")
-                   .select(F.trunc("order_day", "month").alias("order_month")).distinct())
-        per_day = (days.withColumn("order_month", F.trunc("order_day", "month"))
-                   .join(touched, "order_month", "left_semi")
-                   .join(parts, "order_id")
-                   .groupBy("order_month", "order_day")
+        replace(batch.groupBy("order_block", "order_id", "order_day")
+                .agg(F.sum("revenue").alias("revenue"), F.sum("n_lines").alias("n_lines"))
+                .withColumn("batch_id", F.lit(batch_id)), orders_path, "batch_id", "order_block")
+        stored = session.read.schema(STORED_ORDERS).parquet(orders_path)
+        # Block numbers are partition values: a few for each batch, read from the folder names.
+        touched = [r.order_block for r in stored.where(F.col("batch_id") == batch_id)
+                   .select("order_block").distinct().collect()]
+        orders = stored.where(F.col("order_block").isin(touched))
+        days = orders.where(F.col("order_day").isNotNull()).select("order_id", "order_day").distinct()
+        per_day = (orders.where(F.col("order_day").isNull()).drop("order_day").join(days, "order_id")
+                   .groupBy("order_block", "order_day")
                    .agg(F.sum("n_lines").alias("n_lines"), F.sum("revenue").alias("exact")))
-        (per_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_month").parquet(result_path))
+        replace(per_day, result_path, "order_block")
 
     writer = (arrivals.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -129,7 +130,7 @@ def daily_revenue_stream(spark: SparkSession, lines_dir: str, headers_dir: str,
 
 def read_daily_revenue(spark: SparkSession, work_dir: str) -> DataFrame:
     """The streamed daily revenue: order_day, n_lines, revenue decimal(12,2)."""
-    stored = spark.read.parquet(f"{work_dir}/daily_revenue")
-    return (stored.select("order_day", "n_lines",
-                          to_money("exact", what="revenue").alias("revenue"))
+    blocks = spark.read.schema(DAILY_SUMS).parquet(f"{work_dir}/daily_revenue")
+    return (blocks.groupBy("order_day").agg(F.sum("n_lines").alias("n_lines"), F.sum("exact").alias("exact"))
+            .select("order_day", "n_lines", to_money("exact", what="revenue").alias("revenue"))
             .orderBy("order_day"))

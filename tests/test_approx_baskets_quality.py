@@ -123,11 +123,11 @@ def test_product_pairs_brute_force(spark):
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_quarantine_splits_every_line(spark, scratch, folder):
     t = load_tables(spark, data_dir(folder))
-    clean, bad = quality.write_order_line_quarantine(
-        t.order_details, t.order_headers, t.products, os.path.join(scratch, "clean"),
-        os.path.join(scratch, "bad"))
-    n_clean, n_bad = spark.read.parquet(clean).count(), spark.read.parquet(bad).count()
-    assert n_clean + n_bad == t.order_details.count()
+    path = os.path.join(scratch, "lines")
+    quality.write_order_line_quarantine(t.order_details, t.order_headers, t.products, path)
+    clean, bad = quality.read_clean_lines(spark, path), quality.read_quarantined_lines(spark, path)
+    assert clean.columns == t.order_details.columns
+    assert clean.count() + bad.count() == t.order_details.count()
     orders = {h["order_id"] for h in _rows(folder, "order_headers")}
     products = {p["product_id"] for p in _rows(folder, "products")}
     reasons = Counter()
@@ -144,7 +144,7 @@ def test_quarantine_splits_every_line(spark, scratch, folder):
             reasons["bad_quantity"] += 1
         elif line["discount"] < 0 or line["discount"] > 1:
             reasons["bad_discount"] += 1
-    got = Counter(r.reason for r in spark.read.parquet(bad).select("reason").collect())
+    got = Counter(r.reason for r in bad.select("reason").collect())
     assert got == reasons
 
 

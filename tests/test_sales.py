@@ -126,3 +126,21 @@ def test_pareto_with_customers_without_priced_lines(spark):
                                                                       lines).collect()]
     assert rows == [(1, "AB02", D("3.00"), 0.75), (2, "BB04", D("1.00"), 1.0),
                     (3, "AA01", None, 1.0), (4, "BA03", None, 1.0), (5, "CA05", None, 1.0)]
+
+
+def test_rfm_scores_and_segments(spark):
+    # Made-up customers: orders, price of each order's line and day of the last order.
+    book = {"A": (5, "10.00", 10), "B": (4, "2.50", 6), "C": (1, "40.00", 8), "D": (2, "10.00", 9),
+            "E": (3, "10.00", 7)}
+    customers = [(c, c, None, None, None, None, None) for c in book]
+    orders = [(c, price, T(2024, 1, last - back)) for c, (n, price, last) in book.items() for back in range(n)]
+    headers = [(i, c, day, None, None, None, None) for i, (c, _, day) in enumerate(orders)]
+    lines = [(i, 1, D(price), 1, D("0")) for i, (_, price, _) in enumerate(orders)]
+    rows = sales_analytics.customer_rfm_segments(*(
+        spark.createDataFrame(data, SCHEMAS[name]) for data, name in
+        ((customers, "customers"), (headers, "order_headers"), (lines, "order_details")))).collect()
+    got = {r.CustomerID: (r.recency_days, r.frequency, r.monetary, r.r_score, r.f_score, r.m_score, r.segment)
+           for r in rows}
+    assert got == {"A": (1, 5, D("50.00"), 5, 5, 5, "champions"), "B": (5, 4, D("10.00"), 1, 4, 1, "loyal"),
+                   "C": (3, 1, D("40.00"), 3, 1, 4, "big_spenders"), "D": (2, 2, D("20.00"), 4, 2, 2, "new"),
+                   "E": (4, 3, D("30.00"), 2, 3, 3, "at_risk")}

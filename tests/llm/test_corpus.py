@@ -107,6 +107,16 @@ def test_recurring_lines(spark):
     assert drop_recurring_lines(table(spark, rows).limit(0)).count() == 0
 
 
+def test_recurring_lines_with_plain_words_as_fields(spark):
+    rng = random.Random(6)
+    names = [("Anna", "Travel"), ("Bela", "Food"), ("Chen", "Sports"), ("Dora", "Music")]  # made up
+    rows = [(i, f"{prose(rng, 12)}\nPosted by {name} in {topic}\n{name} wrote this for our readers", "s")
+            for i, (name, topic) in enumerate(names)]
+    rows += [(9 + i, f"We saw {prose(rng, 3)}", "s") for i in range(4)]
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(table(spark, rows)).collect()}
+    assert got == {i: text.split("\n")[0] for i, text, _ in rows}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     rows = [(i, " ".join("w" * rng.randrange(1, 60)), rng.choice(["a", "b", "b", "b", None])) for i in range(900)]

@@ -117,6 +117,15 @@ def test_recurring_lines_with_plain_words_as_fields(spark):
     assert got == {i: text.split("\n")[0] for i, text, _ in rows}
 
 
+def test_passages_recur_from_two_texts_on(spark):
+    rng = random.Random(7)
+    passage, copied = prose(rng, 50), f"{prose(rng, 60)}\n{prose(rng, 9)}"
+    rows = [(i, f"{prose(rng, 12)}\n{passage}", "s") for i in range(2)] + [(i, copied, "s") for i in range(2, 4)]
+    rows += [(i, f"{prose(rng, 12)}\nonly twice {'and short ' * 20}", "s") for i in range(4, 6)]
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(table(spark, rows)).collect()}
+    assert got == {i: text.split("\n")[0] if i < 2 else text for i, text, _ in rows}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     rows = [(i, " ".join("w" * rng.randrange(1, 60)), rng.choice(["a", "b", "b", "b", None])) for i in range(900)]

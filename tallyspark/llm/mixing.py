@@ -92,7 +92,7 @@ def solve_tilts(cells: DataFrame, sources: DataFrame, max_copies: int,
 
 def mix_sources(docs: DataFrame, weights: list[int] = (3, 1, 2), share: float = 1.5,
                 max_copies: int = 2, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
+                source_col: str = "source", row_cols: list[str] = ()) -> DataFrame:
     """How many copies of each document the mix takes: one row per input row.
 
     Returns ``doc_id``, ``size`` (words; null text: 0), ``source_size``,
@@ -100,20 +100,21 @@ def mix_sources(docs: DataFrame, weights: list[int] = (3, 1, 2), share: float =
     each source's documents in order of size, carrying the remainder, so that
     a source's words miss their target by about half a document at most, and
     reruns agree. A source without words has target 0 and each of its documents
-    one copy. Other columns are ignored; an empty table gives no rows.
+    one copy. Columns in ``row_cols`` are returned too, to tell rows of one id
+    apart. Others are ignored; an empty table gives no rows.
     """
     sized = stored(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        "document-sizes")
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        *row_cols), "document-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = source_targets(totals.select("source", "source_size"), list(weights), share, max_copies)
     sources = stored(targets.join(
         totals.select(F.col("source").alias("s"), "n"), F.col("source").eqNullSafe(F.col("s")))
         .select("source", "number", "source_size", "target",
                 F.greatest(F.col("source_size") / F.col("n"), F.lit(1e-9)).alias("mean_size")), "mix-targets")
-    named = sized.select("doc_id", F.col("source").alias("s"), "size").join(
-        sources, F.col("source").eqNullSafe(F.col("s"))).select("doc_id", "number", "size")
+    named = sized.select("doc_id", F.col("source").alias("s"), "size", *row_cols).join(
+        sources, F.col("source").eqNullSafe(F.col("s"))).select("doc_id", "number", "size", *row_cols)
     cells = stored(named.groupBy("number", "size").agg(F.count("*").alias("n_docs")), "size-counts")
     tilts = solve_tilts(cells, sources.where("source_size > 0"), max_copies)
 
@@ -135,7 +136,7 @@ def mix_sources(docs: DataFrame, weights: list[int] = (3, 1, 2), share: float =
     return placed.join(rated, ["number", "size"]).join(
         sources.select("number", "source_size", "target"), "number").select(
         "doc_id", "size", "source_size", "target",
-        F.least(copies, F.lit(max_copies)).cast("int").alias("copies"))
+        F.least(copies, F.lit(max_copies)).cast("int").alias("copies"), *row_cols)
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

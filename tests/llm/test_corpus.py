@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.decontaminate import HammingIndex, find_leaks
 from tallyspark.llm.exact_dedup import bucket_directory, exact_duplicates
@@ -219,3 +220,21 @@ def test_toxicity_on_held_out_rows(spark):
     assert clean.columns == docs.columns and 902 not in [r["doc_id"] for r in clean.collect()]
     empty = fit_toxicity(docs, truth.limit(0))
     assert score_toxicity(docs, empty).where("predicted = 1").count() == 0
+
+
+def test_pipeline_stages_tell_rows_of_one_id_apart(spark, scratch):
+    rng = random.Random(11)
+    leak, *texts = [prose(rng, 40) for _ in range(5)]
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    def after(stage, rows):
+        return Counter(r["text"] for r in stage(spark, table(spark, rows), scratch).collect())
+
+    rows = [(None, texts[0], "s"), (None, texts[1], "s"), (1, texts[2], "s"), (1, texts[2], "s"), (1, texts[3], "s")]
+    assert after(corpus_pipeline.drop_near_duplicates, rows) == Counter(texts)
+    assert after(corpus_pipeline.drop_benchmark_leaks, [*rows, (None, leak, "s"), (1, leak, "s")]) == Counter(
+        text for _, text, _ in rows)
+    # Five rows of one size share 1.5 times their words: seven or eight copies, at most two of each row.
+    mixed = after(corpus_pipeline.mix, rows)
+    assert mixed.total() in (7, 8) and all(mixed[t] <= 2 * n for t, n in Counter(r[1] for r in rows).items())
+    assert set(mixed) == set(texts)

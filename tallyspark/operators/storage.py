@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyspark.session import shared_dir
+from tallyspark.session import new_run_dir, shared_dir
 
 
 def stored_once(df: DataFrame) -> DataFrame:
@@ -21,3 +21,14 @@ def stored_once(df: DataFrame) -> DataFrame:
     stored = df.checkpoint(eager=True)
     df.unpersist()
     return stored
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read from there.
+
+    Use it for tables of any size: columns that a reader doesn't need aren't read
+    again. A lost executor costs a re-read, not a re-run.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

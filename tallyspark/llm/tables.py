@@ -1,11 +1,11 @@
-"""Reading a corpus table, storing intermediate tables and ranking rows."""
+"""Reading a corpus table and ranking rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.session import new_run_dir
+from tallyspark.operators.storage import stored
 
 #: ``monotonically_increasing_id`` keeps a row's place in its partition in the
 #: low 33 bits and the partition's number above them.
@@ -16,16 +16,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read from there.
-
-    Cuts the lineage: a lost executor costs a re-read, not a re-run.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def ranked(df: DataFrame, order: list[Column], name: str, rank: str = "rank") -> DataFrame:
     """``df`` with each row's 0-based place in the global order, exactly.
 

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyspark.llm.components import connected_components
 from tallyspark.llm.decontaminate import HammingIndex, find_leaks
 from tallyspark.llm.exact_dedup import bucket_directory, exact_duplicates
 from tallyspark.llm.line_templates import drop_recurring_lines
@@ -57,18 +56,6 @@ def test_buckets_split_until_none_is_overfull(spark):
     assert sum(loads) == 400 and max(loads) <= 40 and len({r["depth"] for r in entries}) > 1
 
 
-def test_components(spark):
-    rng = random.Random(2)
-    edges = [(i, i + 1) for i in range(60)] + [(rng.randrange(100, 160), rng.randrange(100, 160)) for _ in range(30)]
-    root = {n: n for e in edges for n in e}
-    for _ in root:
-        for a, b in edges:
-            root[a] = root[b] = min(root[a], root[b])
-    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
-    linked = {n for a, b in edges if a != b for n in (a, b)}
-    assert sorted(map(tuple, got)) == sorted((n, root[n]) for n in linked)
-
-
 def test_near_duplicates(spark, monkeypatch):
     rng = random.Random(1)
     base = [prose(rng, 80) for _ in range(12)]

@@ -15,10 +15,10 @@ Definitions shared by every report here:
   either is missing or failed the date is *aborted* and has no rows;
   otherwise each tracked currency with a rate on both days gets a row.
 
-Scale: the only work that grows with the data is one scan of the landed rows
-and an aggregate that keeps the latest fetch per date (partial aggregation,
-so refetches and copies collapse map-side). Everything after that has one row
-per calendar day and tracked currency.
+Scale: the only work that grows with the data is a scan of the landed rows' dates
+and times, with an aggregate that keeps the latest fetch per date (partial aggregation,
+so refetches and copies collapse map-side), and a second scan that picks the bodies of
+those fetches. Everything after that has one row per calendar day and tracked currency.
 """
 
 from __future__ import annotations
@@ -51,13 +51,25 @@ def _date(value) -> Column:
 # Snapshots and the as-of calendar
 # ---------------------------------------------------------------------------
 
+def chosen_payloads(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The payload of each response in ``chosen`` (rate_date, fetch_id), whatever the number of its copies.
+
+    Only chosen bodies are shuffled and parsed, each once. Columns: rate_date,
+    fetch_id, fetched_at, error, entries, failed, reason.
+    """
+    landed = F.struct("fetched_at", "body", "error")
+    one_copy = (fetches.join(chosen.select("rate_date", "fetch_id"), ["rate_date", "fetch_id"])
+                .groupBy("rate_date", "fetch_id").agg(F.any_value(landed).alias("landed")))
+    return with_payload(one_copy.select("rate_date", "fetch_id", "landed.*"))
+
+
 def snapshots(fetches: DataFrame) -> DataFrame:
     """One row per rate_date: the chosen fetch, its payload and whether it failed.
 
-    Columns: rate_date, fetch_id, fetched_at, error, entries, failed, reason.
+    Dates and times alone decide which response stands for a date; then the bodies of those
+    are read. Columns: rate_date, fetch_id, fetched_at, error, entries, failed, reason.
     """
-    return latest_per_key(with_payload(fetches), ["rate_date"], ["fetched_at", "fetch_id"],
-                          ["fetch_id", "fetched_at", "error", "entries", "failed", "reason"])
+    return chosen_payloads(fetches, latest_per_key(fetches, ["rate_date"], ["fetched_at", "fetch_id"], ["fetch_id"]))
 
 
 def snapshot_rates(snaps: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -90,15 +102,9 @@ def rates_as_of(fetches: DataFrame) -> DataFrame:
         "calendar_date", "snapshot_date", "fetch_id", "failed")
 
 
-def history_dates(snaps: DataFrame, start=None, end=None) -> DataFrame:
-    """Report dates of a history: each date after the earliest rate_date through
-    the latest, optionally limited to ``start`` .. ``end`` (inclusive)."""
-    dates = date_span(snaps, "rate_date", "report_date", skip_first=True)
-    if start is not None:
-        dates = dates.where(F.col("report_date") >= _date(start))
-    if end is not None:
-        dates = dates.where(F.col("report_date") <= _date(end))
-    return dates
+def history_dates(snaps: DataFrame) -> DataFrame:
+    """Report dates of a history: each date after the earliest rate_date through the latest."""
+    return date_span(snaps, "rate_date", "report_date", skip_first=True)
 
 
 def report_days(snaps: DataFrame, report_dates: DataFrame) -> DataFrame:
@@ -160,14 +166,12 @@ class RateBook:
     """
 
     def __init__(self, fetches: DataFrame, tracked: DataFrame,
-                 report_dates: DataFrame | None = None, start=None, end=None,
-                 threshold: float = SIGNIFICANCE_THRESHOLD):
+                 report_dates: DataFrame | None = None, threshold: float = SIGNIFICANCE_THRESHOLD):
         self.fetches = fetches
         self.tracked = tracked
         self.snaps = stored_once(snapshots(fetches))
         self.rates = snapshot_rates(self.snaps, tracked)
-        dates = (history_dates(self.snaps, start, end) if report_dates is None
-                 else report_dates)
+        dates = history_dates(self.snaps) if report_dates is None else report_dates
         self.days = report_days(self.snaps, dates)
         self.grid = currency_grid(self.days, self.rates, tracked)
         self.moves = daily_moves_from(self.grid, threshold)
@@ -185,6 +189,28 @@ def format_report(moves: DataFrame, with_date: bool = True) -> DataFrame:
     return moves.select(*cols, "position")
 
 
+def history_book(fetches: DataFrame, tracked: DataFrame, start=None, end=None,
+                 threshold: float = SIGNIFICANCE_THRESHOLD) -> RateBook:
+    """The tables behind the reports of the whole history or of the dates ``start`` .. ``end``.
+
+    A range needs the responses of its own dates and of the last rate_date before it, which
+    serves as the first date's yesterday. That date is found from ``rate_date`` alone, and
+    the filter on it reaches the Parquet scan, so that no other response is read.
+    """
+    if start is None and end is None:
+        return RateBook(fetches, tracked, threshold=threshold)
+    day = F.col("rate_date")
+    start, end = _date(start or dt.date.min), _date(end or dt.date.max)
+    earliest, latest, before, first, last = fetches.agg(
+        F.min(day), F.max(day), F.max(F.when(day < start, day)), F.greatest(F.date_add(F.min(day), 1), start),
+        F.least(F.max(day), end)).first()
+    dates = [] if latest is None or first > last else [(first, last)]
+    report_dates = fetches.sparkSession.createDataFrame(dates, "first date, last date").select(
+        F.explode(F.sequence("first", "last")).alias("report_date"))
+    needed = fetches.where((day >= F.lit(before or earliest)) & (day <= F.lit(last)))
+    return RateBook(needed, tracked, report_dates, threshold=threshold)
+
+
 def rate_history(fetches: DataFrame, tracked: DataFrame, start=None, end=None,
                  threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
     """The daily report of every date of the history, in date and position order.
@@ -192,7 +218,7 @@ def rate_history(fetches: DataFrame, tracked: DataFrame, start=None, end=None,
     ``start`` and ``end`` limit the report dates; the day before ``start``
     still serves as the first date's yesterday.
     """
-    book = RateBook(fetches, tracked, start=start, end=end, threshold=threshold)
+    book = history_book(fetches, tracked, start, end, threshold)
     return (format_report(book.moves).orderBy("report_date", "position").drop("position"))
 
 
@@ -202,9 +228,10 @@ def rate_history_as_of_range(fetches: DataFrame, tracked: DataFrame, start, end=
     return rate_history(fetches, tracked, start, end or dt.date.today(), threshold)
 
 
-def significant_moves(fetches: DataFrame, tracked: DataFrame, start=None, end=None) -> DataFrame:
+def significant_moves(fetches: DataFrame, tracked: DataFrame, start=None, end=None,
+                      threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
     """Report rows whose unrounded move is above the threshold."""
-    book = RateBook(fetches, tracked, start=start, end=end)
+    book = history_book(fetches, tracked, start, end, threshold)
     return (format_report(book.moves.where(F.col("significant")))
             .orderBy("report_date", "position").drop("position"))
 
@@ -242,16 +269,17 @@ def rate_report(fetches: DataFrame, tracked: DataFrame, report_date=None,
     return format_report(book.moves, with_date=False).orderBy("position").drop("position")
 
 
-def _latest_book(fetches: DataFrame, tracked: DataFrame) -> RateBook:
+def _latest_book(fetches: DataFrame, tracked: DataFrame, threshold: float = SIGNIFICANCE_THRESHOLD) -> RateBook:
     latest = fetches.agg(F.max("rate_date")).first()[0]
     if latest is None:
-        return RateBook(fetches, tracked)
-    return RateBook(report_fetches(fetches, latest), tracked, _single_date(fetches, latest))
+        return RateBook(fetches, tracked, threshold=threshold)
+    return RateBook(report_fetches(fetches, latest), tracked, _single_date(fetches, latest), threshold=threshold)
 
 
-def rate_report_latest(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
+def rate_report_latest(fetches: DataFrame, tracked: DataFrame,
+                       threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
     """The daily run's report: the latest rate_date on file against the day before."""
-    book = _latest_book(fetches, tracked)
+    book = _latest_book(fetches, tracked, threshold)
     return format_report(book.moves, with_date=False).orderBy("position").drop("position")
 
 
@@ -283,7 +311,7 @@ def error_rows(book: RateBook) -> DataFrame:
 
 def rate_errors(fetches: DataFrame, tracked: DataFrame, start=None, end=None) -> DataFrame:
     """Error records of every report date of the history (or of start .. end)."""
-    book = RateBook(fetches, tracked, start=start, end=end)
+    book = history_book(fetches, tracked, start, end)
     return error_rows(book).orderBy("report_date", "seq").drop("seq")
 
 
@@ -297,17 +325,22 @@ def _ordered(key: str, value: str) -> Column:
     return F.transform(pairs, lambda p: p["v"])
 
 
-def run_summary(fetches: DataFrame, tracked: DataFrame, start=None, end=None) -> DataFrame:
-    """One status line per report date of the history (or of start .. end)."""
-    return _summary(RateBook(fetches, tracked, start=start, end=end))
+def run_summary(fetches: DataFrame, tracked: DataFrame, start=None, end=None,
+                threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
+    """One status line per report date of the history (or of start .. end).
+
+    Moves above ``threshold`` percent are listed as significant.
+    """
+    return _summary(history_book(fetches, tracked, start, end, threshold))
 
 
-def run_summary_latest(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
+def run_summary_latest(fetches: DataFrame, tracked: DataFrame,
+                       threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
     """The daily run's status line: the latest rate_date on file against the day before.
 
     Same columns as :func:`run_summary`, one row.
     """
-    return _summary(_latest_book(fetches, tracked))
+    return _summary(_latest_book(fetches, tracked, threshold))
 
 
 def _summary(book: "RateBook") -> DataFrame:

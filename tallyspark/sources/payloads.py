@@ -25,11 +25,20 @@ _NUMERIC_TYPES = ("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def _last_of_each_key(entries: Column) -> Column:
-    """The map without all but the last entry of a repeated key."""
-    later = F.reverse(F.map_keys(entries))
-    return F.map_from_entries(F.filter(
-        F.map_entries(entries),
-        lambda entry, i: i == F.size(entries) - F.array_position(later, entry["key"])))
+    """The map without all but the last entry of a repeated key.
+
+    Repeated keys are rare, and found by a count of the distinct ones. Where there are some, the
+    keys are sorted with their places, last first, and the first of each run names the entry to keep.
+    """
+    keys = F.map_keys(entries)
+    marks = F.array_sort(F.transform(keys, lambda key, i: F.struct(key.alias("key"), (-i).alias("back"))))
+    # As the only item of an array, the sorted marks and the entries are computed once, not once for each mark.
+    kept = F.transform(F.array(F.struct(marks.alias("marks"), F.map_entries(entries).alias("entries"))),
+                       lambda own: F.transform(
+                           F.filter(own["marks"], lambda mark, i: (i == 0) | (
+                               F.get(own["marks"], i - 1)["key"] != mark["key"])),
+                           lambda mark: F.get(own["entries"], -mark["back"])))[0]
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(kept)).otherwise(entries)
 
 
 def with_payload(fetches: DataFrame) -> DataFrame:

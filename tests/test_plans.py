@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tallyspark.plans import (approx, quality, rate_analytics, rates, sales,
                               sales_analytics)
+from tallyspark.sources.tables import load_tables
 
 JOBS = [sales.revenue_by_category_job, sales.top_customers_job, sales.delayed_orders_job,
         sales_analytics.customer_revenue_pareto_job, sales_analytics.repeat_order_intervals_job,
@@ -38,10 +40,23 @@ def test_top_customers_per_year_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_rate_report_reads_only_dates_up_to_the_report(spark):
-    from pyspark.sql import functions as F
-    from tallyspark.sources.tables import load_tables
+def test_rate_report_reads_only_its_two_snapshot_dates(spark):
     fetches = load_tables(spark, data_dir("sf0.001")).rate_fetches
-    upto = fetches.where(F.col("rate_date") <= F.lit("2025-06-16").cast("date"))
-    plan = _plan(rates.snapshots(upto))
-    assert "LessThanOrEqual(rate_date,2025-06-16)" in plan
+    plan = _plan(rates.report_fetches(fetches, "2025-06-16"))
+    assert "In(rate_date, [2025-06-13,2025-06-16])" in plan
+
+
+def test_a_range_of_the_history_reads_no_earlier_body(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    book = rates.history_book(t.rate_fetches, t.tracked_currencies, "2025-06-16", "2025-06-20")
+    plan = _plan(book.fetches)
+    assert ">= 2025-06-13)" in plan and "<= 2025-06-20)" in plan
+    assert "PushedFilters: [IsNotNull(rate_date), GreaterThanOrEqual(rate_date" in plan
+    assert book.fetches.agg(F.min("rate_date")).first()[0].isoformat() == "2025-06-13"
+
+
+def test_only_chosen_bodies_are_parsed(spark):
+    """Refetches of a date compete by time alone: parsing comes after the join with the winners."""
+    fetches = load_tables(spark, data_dir("sf0.001")).rate_fetches
+    plan = rates.snapshots(fetches)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("from_json") < plan.index("Join")

@@ -54,7 +54,7 @@ def write_order_line_facts(order_details: DataFrame, order_headers: DataFrame, c
      .partitionBy("order_month").parquet(f"{path}/facts"))
     (lines.join(order_headers.select("order_id"), "order_id", "left_anti")
      .write.mode("overwrite").parquet(f"{path}/without_order"))
-    return order_details.sparkSession.read.parquet(f"{path}/facts").select(*FACT_COLUMNS)
+    return order_details.sparkSession.read.schema(facts.schema).parquet(f"{path}/facts").select(*FACT_COLUMNS)
 
 
 def order_line_facts_job(spark: SparkSession, root: str) -> DataFrame:

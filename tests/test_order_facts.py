@@ -49,6 +49,13 @@ def test_order_line_facts_match_a_loop_over_the_rows(spark, scratch):
     assert spark.read.parquet(f"{scratch}/without_order").count() == aside
 
 
+def test_order_line_facts_without_any_order(spark, scratch):
+    t = load_tables(spark, data_dir("sf0.001"))
+    facts = write_order_line_facts(t.order_details, t.order_headers.limit(0), t.customers, t.products,
+                                   t.categories, scratch)
+    assert facts.count() == 0 and "revenue" in facts.columns
+
+
 @pytest.mark.parametrize("days", [7, 20])
 def test_stacked_report_holds_the_three_reports(spark, days):
     t = load_tables(spark, data_dir("sf0.001"))

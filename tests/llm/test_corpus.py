@@ -114,6 +114,12 @@ def test_passages_recur_from_two_texts_on(spark):
     assert got == {i: text.split("\n")[0] if i < 2 else text for i, text, _ in rows}
 
 
+def test_exact_copies_keep_their_lines(spark):
+    text = "This text was copied as it is\nand no line of it recurs elsewhere"
+    rows = [(i, text, "s") for i in range(5)]
+    assert {r["text"] for r in drop_recurring_lines(table(spark, rows)).collect()} == {text}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     rows = [(i, " ".join("w" * rng.randrange(1, 60)), rng.choice(["a", "b", "b", "b", None])) for i in range(900)]
@@ -215,7 +221,11 @@ def test_pipeline_stages_tell_rows_of_one_id_apart(spark, scratch):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
 
     def after(stage, rows):
-        return Counter(r["text"] for r in stage(spark, table(spark, rows), scratch).collect())
+        folder = f"{scratch}/{stage.__name__}"
+        table(spark, rows).withColumn("_row", F.lit("own")).write.parquet(folder)
+        left = stage(spark, spark.read.parquet(folder), scratch).collect()
+        assert {r["_row"] for r in left} == {"own"}
+        return Counter(r["text"] for r in left)
 
     rows = [(None, texts[0], "s"), (None, texts[1], "s"), (1, texts[2], "s"), (1, texts[2], "s"), (1, texts[3], "s")]
     assert after(corpus_pipeline.drop_near_duplicates, rows) == Counter(texts)

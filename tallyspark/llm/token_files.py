@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyspark.llm import range_coder
-from tallyspark.llm.archive_files import read_file, read_files, write_file, written_files
+from tallyspark.llm.archive_files import read_file, write_file, written_files
 from tallyspark.llm.tables import read_table
 
 MAGIC = b"IDRC0001"
@@ -30,7 +30,12 @@ FILE_IDS = 1 << 23
 
 #: White space that a byte-level tokenizer may join across a blank: such texts are encoded whole.
 JOINED_SPACE = re.compile(r"\s (?!\S)")
+#: Words that can't be joined with others, as white space may go with the next blank.
+SPACED = re.compile(r"\s|^$")
 KNOWN_WORDS = 1_000_000
+#: New words encoded at once, and characters of text looked through for them.
+JOINED_WORDS = 1000
+BATCH_CHARS = 1 << 20
 
 
 class WordEncoder:
@@ -44,28 +49,47 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        blank = self._ids([" a"])[0]  # tokens that start with a blank are spelled with its sign
+        sign = self.tokenizer.id_to_token(int(blank[0]))[0]
+        self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.starts[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(sign)]] = True
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Looks many new words up at once: joined by blanks, each starts at the next token with one."""
+        alone = [w for w in words if SPACED.search(w)]
+        self.known.update(zip(alone, (ids.tobytes() for ids in self._ids([" " + w for w in alone]))))
+        plain = [w for w in words if w not in self.known]
+        for at in range(0, len(plain), JOINED_WORDS):
+            part = plain[at:at + JOINED_WORDS]
+            ids = self._ids(["".join(" " + w for w in part)])[0]
+            places = (np.flatnonzero(self.starts[ids]) * 4).tolist() + [len(ids) * 4]
+            content = ids.tobytes()
+            self.known.update(zip(part, (content[i:j] for i, j in zip(places, places[1:])), strict=True))
+
+    def _encode_some(self, texts: list[str]) -> Iterator[np.ndarray]:
+        parted = [None if JOINED_SPACE.search(text) else text.split(" ") for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        self._learn(list(set().union(*(words[1:] for words in parted if words)).difference(self.known)))
+        whole = iter(self._ids([text if words is None else words[0] for text, words in zip(texts, parted)]))
+        for words, first in zip(parted, whole):
+            rest = b"".join(map(self.known.__getitem__, words[1:])) if words else b""
+            yield np.concatenate((first, np.frombuffer(rest, "<u4")))
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
+        some: list[str] = []
+        size = 0
         for text in texts:
-            if JOINED_SPACE.search(text):
-                yield np.frombuffer(self._encode([text])[0], "<u4")
-                continue
-            first, *words = text.split(" ")
-            known = self.known
-            try:
-                ids = b"".join(map(known.__getitem__, words))
-            except KeyError:
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
-                new = [w for w in set(words) if w not in known]
-                known.update(zip(new, self._encode([" " + w for w in new])))
-                ids = b"".join(map(known.__getitem__, words))
-            yield np.frombuffer(self._encode([first])[0] + ids, "<u4")
+            some.append(text)
+            size += len(text)
+            if size >= BATCH_CHARS:
+                yield from self._encode_some(some)
+                some, size = [], 0
+        yield from self._encode_some(some)
 
 
 @cache
@@ -141,20 +165,20 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before it. ``n_tokens`` and
     ``ids_crc32`` (of the ids as little-endian unsigned 32-bit integers) include the end id.
     """
-    def read(path: str) -> Iterator[pd.DataFrame]:
-        rows = []
-        start = 0
-        for doc_id, ids in unpack_file(read_file(path)):
-            rows.append((path, doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
-            start += len(ids)
-        yield pd.DataFrame(rows, columns=["path", "doc_id", "start", "n_tokens", "ids_crc32"])
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, start in zip(batch["path"], batch["start"]):
+                rows = []
+                for doc_id, ids in unpack_file(read_file(path)):
+                    rows.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
+                    start += len(ids)
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     # One row per file. Documents with one id share a task, so (first_doc_id, number) orders the files.
     before = Window.orderBy("first_doc_id", "number").rowsBetween(Window.unboundedPreceding, -1)
-    files = manifest.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
-    rows = read_files(manifest, "path string, doc_id long, start long, n_tokens long, ids_crc32 long", read)
-    return rows.join(files, "path").select(
-        "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
+    files = manifest.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
+    return files.repartition(max(1, manifest.count())).mapInPandas(
+        read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from tallyspark.llm import decontaminate, mixing, ngram_join, sharding, toxicity
 from tallyspark.llm.tables import read_table, stored
 
-ROW = "_row"
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key for each row, as ids may be missing or repeated, and the key's name.
 
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored key for each row, as ids may be missing or repeated."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+    Documents are read from Parquet files, which gives the same rows in the same
+    places each time, so the key needn't be stored.
+    """
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    return docs.withColumn(row, F.monotonically_increasing_id()), row
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,27 +32,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each near-duplicate class: that with the smallest id."""
-    keyed = _keyed(docs)
-    classes = ngram_join.near_duplicates(keyed, id_col=ROW).select(F.col("doc_id").alias(ROW), "class_id")
-    leaders = (classes.join(keyed.select(ROW, "doc_id"), ROW).groupBy("class_id")
-               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("leader"))
-               .select(F.col("leader")[ROW].alias(ROW)))
-    return keyed.join(leaders, ROW, "left_semi").select(docs.columns)
+    keyed, row = _keyed(docs)
+    classes = ngram_join.near_duplicates(keyed, id_col=row).select(F.col("doc_id").alias(row), "class_id")
+    leaders = (classes.join(keyed.select(row, "doc_id"), row).groupBy("class_id")
+               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("leader"))
+               .select(F.col("leader")[row].alias(row)))
+    return keyed.join(leaders, row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    keyed = _keyed(docs)
-    leaks = decontaminate.find_leaks(keyed, read_table(spark, sf_dir, "benchmark"), id_col=ROW)
-    return keyed.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
+    keyed, row = _keyed(docs)
+    leaks = decontaminate.find_leaks(keyed, read_table(spark, sf_dir, "benchmark"), id_col=row)
+    return keyed.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as many times as the mix of sources takes it."""
-    keyed = _keyed(docs)
-    copies = mixing.mix_sources(keyed, row_cols=[ROW]).where("copies > 0").select(
-        ROW, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return keyed.join(copies, ROW).select(docs.columns)
+    keyed, row = _keyed(docs)
+    copies = mixing.mix_sources(keyed, row_cols=[row]).where("copies > 0").select(
+        row, F.explode(F.sequence(F.lit(1), "copies")))
+    return keyed.join(copies.select(row), row).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,10 +22,11 @@ from tallyspark.llm.tables import read_table, stored
 
 THRESHOLD = 0.8
 FINGERPRINT_BITS = 128
+BLOCK_BITS = 16
 #: At a similarity of 0.8, 19 of 128 bits differ on average, with a deviation of 4.
-RADIUS = 40
-#: Benchmark items that a pass over the documents holds in memory.
-PASS_ITEMS = 20_000
+RADIUS = 31
+#: Benchmark items that a pass over the documents holds in memory, and the bytes of their texts.
+PASS_ITEMS, PASS_BYTES = 20_000, 32 << 20
 
 BIT_PLANES = np.random.default_rng(3).integers(1, 2**63, FINGERPRINT_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -43,27 +44,36 @@ def fingerprint(shingles: Counter) -> np.ndarray:
 class HammingIndex:
     """Finds every stored fingerprint within ``radius`` bits of a query.
 
-    Fingerprints are cut into ``radius + 1`` blocks. Two that differ in at most
-    ``radius`` bits agree on a whole block, so looking up each block misses none.
+    Fingerprints are cut into blocks of 16 bits. Of two that differ in at most
+    ``radius`` bits, some block differs in at most the radius divided by the number
+    of blocks, rounded down. Looking up all values that near to each of the
+    query's blocks therefore misses none.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius = fingerprints, radius
-        self.edges = np.linspace(0, fingerprints.shape[1], radius + 2).astype(int)
-        self.tables = []
-        for a, b in zip(self.edges, self.edges[1:]):
-            table: dict[bytes, list[int]] = {}
-            for i, bits in enumerate(fingerprints):
-                table.setdefault(bits[a:b].tobytes(), []).append(i)
-            self.tables.append({key: np.array(items) for key, items in table.items()})
+        self.radius, self.blocks = radius, self._blocks(fingerprints)
+        values = np.arange(1 << BLOCK_BITS)
+        self.flips = values[np.bitwise_count(values) <= radius // self.blocks.shape[1]]
+        self.order = np.argsort(self.blocks, axis=0)
+        counts = [np.bincount(block, minlength=len(values)) for block in self.blocks.T]
+        self.starts = [np.concatenate([[0], np.cumsum(n)]) for n in counts]
+
+    @staticmethod
+    def _blocks(bits: np.ndarray) -> np.ndarray:
+        return np.packbits(bits, axis=-1).view(np.uint16)
+
+    def candidates(self, query: np.ndarray) -> np.ndarray:
+        """Places of the fingerprints with a block near to the query's."""
+        found = []
+        for value, starts, order in zip(self._blocks(query).tolist(), self.starts, self.order.T):
+            near = self.flips ^ value
+            first, end = starts[near], starts[near + 1]
+            found += [order[a:b] for a, b in zip(first[first < end].tolist(), end[first < end].tolist())]
+        return np.unique(np.concatenate(found)) if found else np.zeros(0, int)
 
     def near(self, query: np.ndarray) -> np.ndarray:
-        hits = [found for table, a, b in zip(self.tables, self.edges, self.edges[1:])
-                if (found := table.get(query[a:b].tobytes())) is not None]
-        if not hits:
-            return np.zeros(0, int)
-        candidates = np.unique(np.concatenate(hits))
-        return candidates[(self.fingerprints[candidates] != query).sum(1) <= self.radius]
+        found = self.candidates(query)
+        return found[np.bitwise_count(self.blocks[found] ^ self._blocks(query)).sum(1) <= self.radius]
 
 
 def weighted_similarity(a: Counter, b: Counter) -> float:
@@ -75,10 +85,10 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
 class _Benchmark:
     """Items of one pass: their words as numbers, shingles and fingerprints."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int | None, str]]):
         self.words: dict[str, int] = {}
         self.ids, self.lengths, self.shingles = [], [], []
-        self.places: dict[int, list[tuple[int, int]]] = {}  # of each shingle: (item length, offset)
+        self.places: dict[int, set[tuple[int, int]]] = {}  # of each shingle: (item length, offset)
         for item_id, text in items:
             numbers = np.array([self.words.setdefault(w, len(self.words) + 1)
                                 for w in WORDS.findall(text.lower())], np.uint64)
@@ -86,7 +96,7 @@ class _Benchmark:
                 continue
             keys = self.keys(numbers).tolist()
             for offset, key in enumerate(keys):
-                self.places.setdefault(key, []).append((len(numbers), offset))
+                self.places.setdefault(key, set()).add((len(numbers), offset))
             self.ids.append(item_id)
             self.lengths.append(len(numbers))
             self.shingles.append(Counter(keys))
@@ -103,13 +113,13 @@ class _Benchmark:
             total = total * np.uint64(0x9E3779B97F4A7C15) + numbers[place:place + len(total)]
         return total ^ (total >> np.uint64(32))
 
-    def leaks(self, text: str) -> dict[int, tuple[float, int, int]]:
+    def leaks(self, text: str) -> dict[int | None, tuple[float, int, int]]:
         """For each item found: its best similarity, and that window's first word and length."""
         words = WORDS.findall(text.lower())
         if not words:
             return {}
         numbers = np.fromiter(map(self.words.get, words, repeat(0)), np.uint64, len(words))
-        found: dict[int, tuple[float, int, int]] = {}
+        found: dict[int | None, tuple[float, int, int]] = {}
         windows = set()
         for size in range(min(self.shortest, len(words)), min(SHINGLE_WORDS, len(words)) + 1):
             inside = np.flatnonzero(np.convolve(numbers > 0, np.ones(size, int), "valid") == size)
@@ -142,14 +152,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     place in the document's words, ``first_word`` and ``n_words``: the best
     window for each document and item. Texts are compared by lower-case words;
     texts without words, null or empty, match nothing. A benchmark of any size is
-    taken in passes of about 20,000 items. Repeated rows give repeated results;
-    repeated item ids count as one item.
+    taken in passes of about 20,000 items or 32 MB, one after another. Repeated rows
+    give repeated results; items that share an id, or have none, count as one item.
     """
-    items = stored(benchmark.where("item_id is not null and text is not null").select("item_id", "text"),
-                   "benchmark-items")
-    passes = max(1, -(-items.count() // PASS_ITEMS))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    schema = "doc_id long, item_id long, similarity double, first_word long, n_words long"
+    items = stored(benchmark.where("text is not null").select("item_id", "text"), "benchmark-items")
+    size = items.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    passes = max(1, -(-size["items"] // PASS_ITEMS), -(-size["bytes"] // PASS_BYTES))
+    # Ids travel as text: a missing one would turn its batch's numbers into doubles.
+    rows = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    schema = "doc_id string, item_id string, similarity double, first_word long, n_words long"
     found = None
     for number in range(passes):
         own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).collect()]
@@ -157,14 +168,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         def search(batches: Iterator[pd.DataFrame], own=own) -> Iterator[pd.DataFrame]:
             known = _Benchmark(own)
             for batch in batches:
-                leaks = [(doc_id, item_id, *place)
+                leaks = [(doc_id, None if item_id is None else str(item_id), *place)
                          for doc_id, text in zip(batch["doc_id"], batch["text"]) if known.ids
                          for item_id, place in known.leaks(text).items()]
                 yield pd.DataFrame(leaks, columns=["doc_id", "item_id", "similarity", "first_word", "n_words"])
 
-        part = rows.mapInPandas(search, schema)
+        # Storing a pass's few results frees its items before the next pass.
+        part = stored(rows.mapInPandas(search, schema), "benchmark-leaks")
         found = part if found is None else found.unionByName(part)
-    return found
+    return found.withColumns({"doc_id": F.col("doc_id").cast("long"), "item_id": F.col("item_id").cast("long")})
 
 
 def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:

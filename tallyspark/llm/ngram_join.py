@@ -154,7 +154,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Other columns of ``docs`` are ignored; an empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    sketches = stored(rows.mapInPandas(_sketches, "doc_id long, set_key string, bands array<long>"), "sketches")
+    # Ids travel as text: a missing one would turn its batch's numbers into doubles.
+    sketches = stored(rows.withColumn("doc_id", F.col("doc_id").cast("string"))
+                      .mapInPandas(_sketches, "doc_id string, set_key string, bands array<long>")
+                      .withColumn("doc_id", F.col("doc_id").cast("long")), "sketches")
     sets = stored(sketches.where("set_key is not null").groupBy("set_key")
                   .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "shingle-sets")
 

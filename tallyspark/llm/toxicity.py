@@ -243,9 +243,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 "doc_id": batch["doc_id"], "score": [model.score(n, top) for n, top, _ in found],
                 "spans": [[{"start": a, "end": b} for a, b in runs] for _, _, runs in found]})
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    scored = rows.mapInPandas(score, "doc_id long, score double, spans array<struct<start:int,end:int>>")
-    return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+    # Ids travel as text: a missing one would turn its batch's numbers into doubles.
+    rows = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    scored = rows.mapInPandas(score, "doc_id string, score double, spans array<struct<start:int,end:int>>")
+    return scored.select(F.col("doc_id").cast("long"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel) -> DataFrame:

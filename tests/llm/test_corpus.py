@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyspark.llm.decontaminate import HammingIndex, find_leaks
+from tallyspark.llm.decontaminate import RADIUS, HammingIndex, find_leaks, fingerprint, weighted_similarity
 from tallyspark.llm.exact_dedup import bucket_directory, exact_duplicates
 from tallyspark.llm.line_templates import drop_recurring_lines
 from tallyspark.llm.mixing import mix_sources
@@ -189,6 +189,37 @@ def test_hamming_index_misses_nothing():
         assert index.near(query).tolist() == np.flatnonzero((prints != query).sum(1) <= 33).tolist()
 
 
+def test_hamming_index_leaves_most_fingerprints_out():
+    rng = np.random.default_rng(2)
+    index = HammingIndex(rng.random((5000, 128)) < 0.5, RADIUS)
+    assert np.mean([len(index.candidates(query)) for query in rng.random((50, 128)) < 0.5]) < 0.1 * 5000
+
+
+def test_passages_at_the_threshold_lie_within_the_radius():
+    """Fingerprints of two shingle sets with a similarity of just 0.8."""
+    rng = np.random.default_rng(3)
+    near = 0
+    for _ in range(500):
+        shingles = rng.integers(0, 2**63, 100).tolist()
+        a, b = Counter(shingles[:90]), Counter(shingles[10:])
+        assert weighted_similarity(a, b) == 0.8
+        near += (fingerprint(a) != fingerprint(b)).sum() <= RADIUS
+    assert near >= 0.98 * 500
+
+
+def test_large_ids_beside_missing_ones(spark):
+    rng = random.Random(12)
+    leak = prose(rng, 40)
+    ids = [None, 2**60 + 1, 2**60 + 3]
+    docs = table(spark, [(i, leak, "s") for i in ids]).coalesce(1)
+    benchmark = spark.createDataFrame([(None, leak), (2**60 + 5, leak)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark).collect()} == {
+        (i, item) for i in ids for item in (None, 2**60 + 5)}
+    scores = score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int")))
+    assert {r["doc_id"] for r in scores.collect()} == set(ids)
+    assert {(r["doc_id"], r["class_id"]) for r in near_duplicates(docs).collect()} == {(i, ids[1]) for i in ids}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(8)
     # Made-up words stand for insults.

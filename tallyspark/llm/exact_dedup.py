@@ -3,20 +3,22 @@
 Every text gets a 64-bit hash key. The index has one entry per key, however
 many copies share it, so copies never overfill a bucket. Buckets own ranges of
 keys, named by their leading bits: a bucket with too many entries splits on one
-more bit, which doubles the directory. Texts that share a key form a chain and
-are told apart by comparing their bytes.
+more bit, which doubles the directory. Texts that share a key form a chain. Owner
+tasks take ranges of buckets and compare the bytes of each chain's texts.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.tables import read_table, stored
 
 KEY_BITS = 64
+#: Rows of one chain that a task compares at once; longer chains are split.
+CHAIN_ROWS = 10_000
 
 
 def _leading(bits: int):
@@ -64,7 +66,8 @@ def build_index(keyed: DataFrame, capacity: int) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     bucket_capacity: int = 50_000, key_bits: int = KEY_BITS) -> DataFrame:
+                     bucket_capacity: int = 50_000, key_bits: int = KEY_BITS,
+                     chain_rows: int = CHAIN_ROWS) -> DataFrame:
     """Groups of byte-identical texts: one row per input row.
 
     Returns ``doc_id``, ``keep_id`` (the group's largest id, which stays),
@@ -72,10 +75,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     and empty texts equal each other. Of repeated rows with one id, one is
     kept. Other columns of ``docs`` are ignored; an empty table gives no rows.
 
-    Texts cross the network once. Only texts whose key occurs again are stored
-    and compared; a key shared by very many rows is split by adaptive skew
-    handling, as each row only meets the chain's head. ``key_bits`` shortens
-    the key, which makes chains of different texts likelier.
+    Only texts whose key occurs again go to the tasks that own their buckets. A
+    chain of more than ``chain_rows`` rows is split over several tasks, and
+    only one row for each text of a part takes part in joining the parts.
+    ``key_bits`` shortens the key, which makes chains of different texts likelier.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(
@@ -83,33 +86,37 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.shiftleft(F.xxhash64(text), KEY_BITS - key_bits).alias("key"))
     index = build_index(keyed.select("key"), bucket_capacity)
     # The index grows with the corpus: merge with it at every size instead of sending it to all tasks.
-    chained = index.where("n_rows > 1").select("key", F.lit(True).alias("chained")).hint("merge")
+    chains = (index.where("n_rows > 1")
+              .select("key", "bucket", F.ceil(F.col("n_rows") / chain_rows).alias("n_parts")).hint("merge"))
     rows = stored(
-        keyed.withColumn("row", F.monotonically_increasing_id()).join(chained, "key", "left")
-        .select("doc_id", "row", "key", F.sha2("text", 256).alias("text_sha256"), "chained",
-                F.when(F.col("chained"), F.col("text")).alias("text")), "keyed-texts")
-    result = rows.where("chained is null").select(
+        keyed.withColumn("row", F.monotonically_increasing_id()).join(chains, "key", "left")
+        .select("doc_id", "row", "key", F.sha2("text", 256).alias("text_sha256"), "bucket", "n_parts",
+                F.when(F.col("bucket").isNotNull(), F.col("text")).alias("text")), "keyed-texts")
+    alone = rows.where("bucket is null").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
 
-    left = rows.where("chained").select("doc_id", "row", "key", "text_sha256", "text")
-    while not left.isEmpty():
-        heads = stored(left.groupBy("key").agg(F.max(F.struct("doc_id", "row", "text")).alias("head")),
-                       "chain-heads")
-        compared = stored(
-            left.join(heads, "key")
-            .withColumn("same", F.col("text") == F.col("head.text"))
-            .select("doc_id", "row", "key", "text_sha256", "same",
-                    F.when(~F.col("same"), F.col("text")).alias("text"),
-                    F.col("head.doc_id").alias("keep_id"), F.col("head.row").alias("keep_row")),
-            "chain-link")
-        same = compared.where("same")
-        sizes = same.groupBy("key").agg(F.count("*").alias("group_size"))
-        result = result.unionByName(same.join(sizes, "key").select(
-            "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
-            "text_sha256"))
-        left = compared.where("not same").select("doc_id", "row", "key", "text_sha256", "text")
-    return result
+    owned = (rows.where("bucket is not null").withColumn("part", F.pmod("row", "n_parts"))
+             .repartitionByRange("bucket", "key", "part"))
+    equal = Window.partitionBy("bucket", "key", "part", "text")
+    split, is_head = F.col("n_parts") > 1, F.col("row") == F.col("head.row")
+    compared = stored(
+        owned.withColumn("head", F.max(F.struct("doc_id", "row")).over(equal))
+        .withColumn("n_equal", F.count("*").over(equal))
+        .select("doc_id", "row", "key", "text_sha256", "head", "n_equal", "n_parts",
+                F.when(split & is_head, F.col("text")).alias("text")), "compared-texts")
+
+    heads = compared.where(split & is_head).select("key", "text", "head", "n_equal")
+    groups = heads.groupBy("key", "text").agg(F.max("head").alias("keep"), F.sum("n_equal").alias("group_size"))
+    joined = heads.join(groups, ["key", "text"]).select(F.col("head.row").alias("head_row"), "keep", "group_size")
+    whole = compared.where(~split).withColumns({"keep": F.col("head"), "group_size": F.col("n_equal")})
+    parts = compared.where(split).join(joined, F.col("head.row") == F.col("head_row"))
+    return alone.unionByName(_kept(whole)).unionByName(_kept(parts))
+
+
+def _kept(rows: DataFrame) -> DataFrame:
+    return rows.select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
+                       (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,11 +29,12 @@ def table(spark, rows):
             .withColumn("shard", F.lit("x")).withColumn("rank", F.lit("x")))
 
 
-@pytest.mark.parametrize("key_bits", [64, 2])
-def test_exact_duplicates(spark, key_bits):
+@pytest.mark.parametrize("key_bits, chain_rows", [(64, 10_000), (64, 2), (2, 10_000), (2, 3)])
+def test_exact_duplicates(spark, key_bits, chain_rows):
     texts = ["a", "b", "a", None, "", "A", "a ", "c" * 100_000, "c" * 100_000, "d", "a"]
     rows = [(i, t, "s") for i, t in enumerate(texts)] + [(4, "", "s")]
-    got = exact_duplicates(table(spark, rows), bucket_capacity=2, key_bits=key_bits).collect()
+    got = exact_duplicates(table(spark, rows), bucket_capacity=2, key_bits=key_bits,
+                           chain_rows=chain_rows).collect()
     groups = defaultdict(list)
     for i, text, _ in rows:
         groups[text or ""].append(i)

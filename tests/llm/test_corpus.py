@@ -106,6 +106,15 @@ def test_recurring_lines_with_plain_words_as_fields(spark):
     assert got == {i: text.split("\n")[0] for i, text, _ in rows}
 
 
+def test_odd_lines_neither_hide_a_template_nor_go_with_it(spark):
+    rng = random.Random(13)
+    names = [("Anna", "Travel"), ("Bela", "Food"), ("Chen", "Sports"), ("Dora", "Music")]  # made up
+    rows = [(i, f"{prose(rng, 12)}\nPosted by {name} in {topic}", "s") for i, (name, topic) in enumerate(names)]
+    odd = (9, f"{prose(rng, 12)}\nPosted by mistake last night", "s")
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(table(spark, [*rows, odd])).collect()}
+    assert got == {i: text.split("\n")[0] for i, text, _ in rows} | {9: odd[1]}
+
+
 def test_passages_recur_from_two_texts_on(spark):
     rng = random.Random(7)
     passage, copied = prose(rng, 50), f"{prose(rng, 60)}\n{prose(rng, 9)}"

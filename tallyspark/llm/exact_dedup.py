@@ -18,7 +18,7 @@ from tallyspark.llm.tables import read_table, stored
 
 KEY_BITS = 64
 #: Rows of one chain that a task compares at once; longer chains are split.
-CHAIN_ROWS = 10_000
+CHAIN_ROWS = 1_000
 
 
 def _leading(bits: int):

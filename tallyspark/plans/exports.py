@@ -32,14 +32,21 @@ REPORT_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in
                              "Significant"]])
 
 
+#: Responses of one date that a task writes; dates with more are shared out.
+FETCHES_PER_FILE = 10_000
+
+
 def ingest_rate_payloads(fetches: DataFrame, path: str) -> DataFrame:
     """Parse landed responses into one row per fetch and currency, stored by rate_date.
 
     The table at ``path`` is replaced as a whole, so running twice on the same
     input gives the same table. Returns the stored table.
     """
-    # One task, hence one file, per date partition.
-    write_partitioned_parquet(one_file_per_value(fetch_rates(fetches), "rate_date"), path,
+    # One row per calendar date, so small enough to send to every task.
+    files = fetches.groupBy("rate_date").agg(F.ceil(F.count("*") / FETCHES_PER_FILE).alias("files"))
+    rows = (fetch_rates(fetches).join(F.broadcast(files), "rate_date", "left")
+            .withColumn("file", F.pmod(F.xxhash64("fetch_id"), F.coalesce("files", F.lit(1)))).drop("files"))
+    write_partitioned_parquet(one_file_per_value(rows, "rate_date", "file").drop("file"), path,
                               "rate_date")
     spark = fetches.sparkSession
     stored = spark.read.schema(RATE_ROWS).parquet(path)

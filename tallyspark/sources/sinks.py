@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 CSV_OPTIONS = {"header": "true", "lineSep": "\r\n", "encoding": "UTF-8", "quoteAll": "false"}
 
 
-def one_file_per_value(df: DataFrame, column: str) -> DataFrame:
-    """Hash-partition ``df`` on ``column`` so that each value is written by one task.
+def one_file_per_value(df: DataFrame, *columns: str) -> DataFrame:
+    """Hash-partition ``df`` on ``columns`` so that each combination of values is written by one task.
 
-    Every value then becomes exactly one file. Using a few tasks per core
+    Each then becomes exactly one file. Using a few tasks per core
     (rather than the shuffle default, which adaptive execution would coalesce)
     keeps file creation for many small partitions spread over the cluster.
     """
     tasks = max(1, df.sparkSession.sparkContext.defaultParallelism) * 4
-    return df.repartition(tasks, column)
+    return df.repartition(tasks, *columns)
 
 
 def write_report_csv(rendered: DataFrame, path: str, order_by: str = "position") -> None:

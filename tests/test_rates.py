@@ -205,6 +205,16 @@ def test_plain_number_rendering(spark):
     assert got == ["1.0", "0.00005", "93.43", "0.0", "1234567.5"]
 
 
+def test_ingest_shares_out_a_date_with_many_responses(spark, scratch, monkeypatch):
+    monkeypatch.setattr(exports, "FETCHES_PER_FILE", 10)
+    fetches = _fetches(spark, [(i, D1, dt.datetime(2024, 3, 4, 9), '{"rates":{"EUR":0.9,"GBP":0.8}}', None)
+                               for i in range(60)])
+    stored = exports.ingest_rate_payloads(fetches, os.path.join(scratch, "shared-out"))
+    assert sorted((r["fetch_id"], r["currency"]) for r in stored.collect()) == [
+        (i, code) for i in range(60) for code in ("EUR", "GBP")]
+    assert 1 < len(stored.inputFiles()) <= 6
+
+
 def test_ingest_is_repeatable(spark, scratch):
     t = load_tables(spark, data_dir("sf0.001"))
     out = os.path.join(scratch, "ingest")

@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets collapse to one. Bands of MinHash values find
 which of the rest may be alike, and connected candidates are compared together,
-large groups block by block. A pair's MinHash values are compared a few at a
+large groups block by block. A large group that hangs together loosely is compared
+band by band instead, so that a long chain doesn't cost the square of its length. A pair's MinHash values are compared a few at a
 time; the pair is dropped once the chance that its similarity reaches the
 threshold is negligible given the matches so far. What remains is verified on
 the exact shingle sets.
@@ -29,8 +30,11 @@ THRESHOLD = 0.8
 BANDS, BAND_VALUES = 48, 7
 #: MinHash values compared between two looks at the posterior, and the chance at which a pair is dropped.
 STEP_VALUES, NEGLIGIBLE = 32, 1e-7
-#: Documents compared with each other in one task.
+#: Documents compared with each other in one task, and about how many shingles they may have together.
 BLOCK_DOCS = 512
+BLOCK_SHINGLES = 2_000_000
+#: Band number of candidates that are compared whatever bands they share.
+ALL_BANDS = -1
 
 _random = np.random.default_rng(7)
 MULTIPLIERS = _random.integers(0, 2**31, BANDS * BAND_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -63,9 +67,10 @@ def least_matches(n_values: int, threshold: float, negligible: float) -> int:
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        keys, bands = [], []
+        keys, bands, sizes = [], [], []
         for text in batch["text"]:
             shingles = shingle_hashes(text)
+            sizes.append(len(shingles))
             if len(shingles):
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).hexdigest())
                 values = minhash(shingles).reshape(BANDS, BAND_VALUES).astype(np.uint64)
@@ -77,7 +82,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             else:
                 keys.append(None)
                 bands.append(None)
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "set_key": keys, "bands": bands})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "set_key": keys, "n_shingles": sizes, "bands": bands})
 
 
 def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
@@ -121,14 +126,32 @@ def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
     return i[good], j[good]
 
 
+def first_shared(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray, band: int) -> np.ndarray:
+    """Whether ``band`` is the first that sets i and j share, for each pair."""
+    values = np.array([minhash(s) for s in sets])[:, :(band + 1) * BAND_VALUES].reshape(len(sets), -1, BAND_VALUES)
+    first = np.zeros(len(i), bool)
+    for at in range(0, len(i), 1 << 14):
+        own = slice(at, at + (1 << 14))
+        same = (values[i[own]] == values[j[own]]).all(2)
+        first[own] = same[:, band] & ~same[:, :band].any(1)
+    return first
+
+
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
-    """Links of one cell: the documents of one block, or of two blocks with each other."""
+    """Links of one cell: the documents of one block, or of two blocks with each other.
+
+    Candidates of one band may meet again in another; the first that they share counts their link.
+    """
     sets = [shingle_hashes(text) for text in group["text"]]
     block = group["block"].to_numpy()
     low, high = group["low"].iloc[0], group["high"].iloc[0]
     left = np.flatnonzero(block == low)
     right = left if low == high else np.flatnonzero(block == high)
     i, j = similar_pairs(sets, left, right) if len(left) and len(right) else (left[:0], left[:0])
+    band = int(group["place"].iloc[0])
+    if band != ALL_BANDS and len(i):
+        counted = first_shared(sets, i, j, band)
+        i, j = i[counted], j[counted]
     ids, copies = group["rep"].to_numpy(), group["copies"].to_numpy()
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, i, copies[j])
@@ -151,31 +174,47 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the class) and ``n_links`` (rows that are similar to this one, copies
     included). Texts that differ in case or punctuation only are copies. A
     text without words, null or empty, has no links and a class of its own.
+    Of repeated rows with one id, each counts as a copy; different texts need ids of their own.
     Other columns of ``docs`` are ignored; an empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # Ids travel as text: a missing one would turn its batch's numbers into doubles.
     sketches = stored(rows.withColumn("doc_id", F.col("doc_id").cast("string"))
-                      .mapInPandas(_sketches, "doc_id string, set_key string, bands array<long>")
+                      .mapInPandas(_sketches, "doc_id string, set_key string, n_shingles long, bands array<long>")
                       .withColumn("doc_id", F.col("doc_id").cast("long")), "sketches")
     sets = stored(sketches.where("set_key is not null").groupBy("set_key")
-                  .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "shingle-sets")
+                  .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"),
+                       F.max("n_shingles").alias("n_shingles")), "shingle-sets")
 
     banded = (sketches.join(sets.select("set_key", "rep"), "set_key").where("doc_id = rep")
-              .select("rep", F.explode("bands").alias("band")))
-    heads = banded.groupBy("band").agg(F.min("rep").alias("head"), F.max("rep").alias("last")).where("head < last")
-    groups = stored(connected_components(
-        banded.join(heads, "band").select(F.col("rep").alias("a"), F.col("head").alias("b"))), "candidates")
-
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("n_blocks"))
-    members = (groups.join(blocks, "component").join(sets, F.col("node") == F.col("rep"))
-               .select("component", "rep", "copies", "n_blocks",
-                       F.pmod(F.xxhash64("rep"), "n_blocks").alias("block")))
-    cells = (rows.join(members, F.col("doc_id") == F.col("rep")).dropDuplicates(["rep"])
+              .select("rep", F.posexplode("bands").alias("place", "band")))
+    heads = (banded.groupBy("band").agg(F.min("rep").alias("head"), F.max("rep").alias("last"),
+                                        F.count("*").alias("n_docs")).where("head < last"))
+    shared = stored(banded.join(heads, "band").select("rep", "place", "band", "head", "n_docs"), "shared-bands")
+    groups = stored(connected_components(shared.select(F.col("rep").alias("a"), F.col("head").alias("b"))),
+                    "candidates")
+
+    # A block's texts are read once for each block of its group: take the way that reads fewer.
+    n_blocks = F.ceil(F.col("n_docs") / BLOCK_DOCS)
+    by_band = (shared.where("rep = head").join(groups, F.col("head") == F.col("node")).groupBy("component")
+               .agg(F.sum(F.col("n_docs") * n_blocks).alias("band_reads")))
+    loose = (groups.groupBy("component").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") > BLOCK_DOCS)
+             .join(by_band, "component").where(F.col("band_reads") < F.col("n_docs") * n_blocks).select("component"))
+    compared = stored(
+        groups.join(loose, "component", "left_anti").select(
+            F.col("node").alias("rep"), F.lit(ALL_BANDS).alias("place"), F.col("component").alias("band"))
+        .unionByName(shared.join(groups.join(loose, "component", "left_semi"), F.col("rep") == F.col("node"))
+                     .select("rep", "place", "band").distinct())
+        .join(sets.select("rep", "copies", "n_shingles"), "rep"), "compared")
+    blocks = compared.groupBy("place", "band").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks"))
+    members = compared.join(blocks, ["place", "band"]).select(
+        "place", "band", "rep", "copies", "n_blocks", F.pmod(F.xxhash64("rep"), "n_blocks").alias("block"))
+    cells = (rows.join(members, F.col("doc_id") == F.col("rep")).dropDuplicates(["rep", "place", "band"])
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-             .select("component", F.least("block", "other").alias("low"),
+             .select("place", "band", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high"), "block", "rep", "copies", "text"))
-    linked = stored(cells.groupBy("component", "low", "high").applyInPandas(
+    linked = stored(cells.groupBy("place", "band", "low", "high").applyInPandas(
         _compare, "rep long, root long, links long"), "links")
     classes = connected_components(linked.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     found = (sets.join(classes, F.col("rep") == F.col("node"), "left")

@@ -12,7 +12,7 @@ from tallyspark.llm.decontaminate import RADIUS, HammingIndex, find_leaks, finge
 from tallyspark.llm.exact_dedup import bucket_directory, exact_duplicates
 from tallyspark.llm.line_templates import drop_recurring_lines
 from tallyspark.llm.mixing import mix_sources
-from tallyspark.llm.ngram_join import near_duplicates
+from tallyspark.llm.ngram_join import BAND_VALUES, BANDS, minhash, near_duplicates, similar_pairs
 from tallyspark.llm.sharding import shard_by_bytes
 from tallyspark.llm.toxicity import fit_toxicity, keep_clean, score_toxicity
 
@@ -84,6 +84,29 @@ def test_near_duplicates(spark, monkeypatch):
     assert near_duplicates(table(spark, rows).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block_docs, block_shingles", [(2, 2_000_000), (512, 2_000_000), (512, 300)])
+def test_long_chains_of_similar_texts(spark, monkeypatch, block_docs, block_shingles):
+    """Each text shares most of its words with the next one only. Small blocks make it cheaper to go band by band."""
+    monkeypatch.setattr("tallyspark.llm.ngram_join.BLOCK_DOCS", block_docs)
+    monkeypatch.setattr("tallyspark.llm.ngram_join.BLOCK_SHINGLES", block_shingles)
+    words = prose(random.Random(21), 1000).split()
+    rows = [(k, " ".join(words[10 * k:10 * k + 104]), "s") for k in range(80)] + [(80, " ".join(words[:104]), "s")]
+    got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicates(table(spark, rows)).collect()}
+    # 90 of 110 shingles are shared with a neighbour, and the first text has a copy.
+    assert got == {k: (0, 1 if k == 79 else 3 if k == 1 else 2) for k in range(81)}
+
+
+def test_pairs_at_the_threshold_are_found():
+    """Sets with a similarity of just 0.8 share a band and survive the comparison of their MinHash values."""
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        shingles = rng.integers(0, 2**64, 100, dtype=np.uint64)
+        sets = [np.sort(shingles[:90]), np.sort(shingles[10:])]
+        a, b = (minhash(s).reshape(BANDS, BAND_VALUES) for s in sets)
+        assert (a == b).all(1).any()
+        assert [len(x) for x in similar_pairs(sets, np.array([0]), np.array([1]))] == [1, 1]
+
+
 def test_recurring_lines(spark):
     rng = random.Random(5)
     rows = [(i, f"{prose(rng, 12)}\nPosted on 2024-01-{i + 10} by staff\n{prose(rng, 4)}", "s") for i in range(4)]

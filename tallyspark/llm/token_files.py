@@ -1,7 +1,7 @@
 """Token-id files: a corpus encoded with a given tokenizer and range-coded.
 
 Files hold documents in ascending id order: a magic number, the Zstandard-packed
-table of document ids and lengths with its size, then the blocks of the range coder.
+table of document ids (and whether there is one) and lengths with its size, then the blocks of the range coder.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tallyspark.llm import range_coder
 from tallyspark.llm.archive_files import read_file, write_file, written_files
 from tallyspark.llm.tables import read_table
 
-MAGIC = b"IDRC0001"
+MAGIC = b"IDRC0002"
 END_ID = 0
 FILE_IDS = 1 << 23
 
@@ -98,29 +98,30 @@ def worker_encoder(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
-def pack_file(doc_ids: list[int], documents: list[np.ndarray]) -> bytes:
-    table = np.array([doc_ids, [len(d) for d in documents]], "<i8").tobytes()
+def pack_file(doc_ids: list[int | None], documents: list[np.ndarray]) -> bytes:
+    table = np.array([[i or 0 for i in doc_ids], [i is not None for i in doc_ids],
+                      [len(d) for d in documents]], "<i8").tobytes()
     packed = zstandard.compress(table)
     return b"".join((MAGIC, struct.pack("<Q", len(packed)), packed,
                      range_coder.encode(np.concatenate(documents))))
 
 
-def unpack_file(content: bytes) -> Iterator[tuple[int, np.ndarray]]:
+def unpack_file(content: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
     """Each document's id and token ids, end id included."""
     if content[:8] != MAGIC:
         raise ValueError("not a token-id file")
     size = struct.unpack_from("<Q", content, 8)[0]
-    doc_ids, lengths = np.frombuffer(zstandard.decompress(content[16:16 + size]), "<i8").reshape(2, -1)
+    doc_ids, named, lengths = np.frombuffer(zstandard.decompress(content[16:16 + size]), "<i8").reshape(3, -1)
     blocks = range_coder.decode(content[16 + size:])
     ids = np.zeros(0, np.uint32)
-    for doc_id, length in zip(doc_ids.tolist(), lengths.tolist()):
+    for doc_id, has_id, length in zip(doc_ids.tolist(), named.tolist(), lengths.tolist()):
         parts = [ids]
         have = len(ids)
         while have < length:
             parts.append(next(blocks))
             have += len(parts[-1])
         ids = np.concatenate(parts) if len(parts) > 1 else ids
-        yield doc_id, ids[:length]
+        yield doc_id if has_id else None, ids[:length]
         ids = ids[length:]
 
 
@@ -129,7 +130,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID
     """Encode every whole text (null: empty), add ``end_id``, write ids by ascending document id.
 
     Returns the manifest: path, first_doc_id, n_docs, n_tokens and the file's
-    place (task, number). Repeated rows are written each; other columns are ignored.
+    place (task, number). Documents without an id come first. Repeated rows are
+    written each; other columns are ignored.
     """
     def write(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = worker_encoder(tokenizer_file)
@@ -139,12 +141,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID
 
         def finish() -> pd.DataFrame:
             path = write_file(folder, ".ids", pack_file(doc_ids, documents))
-            return pd.DataFrame({"path": [path], "first_doc_id": [doc_ids[0]], "number": [number],
+            return pd.DataFrame({"path": [path], "first_doc_id": pd.array(doc_ids[:1], "Int64"), "number": [number],
                                  "n_docs": [len(doc_ids)], "n_tokens": [waiting]})
 
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], encoder(batch["text"].tolist())):
-                doc_ids.append(doc_id)
+                doc_ids.append(int(doc_id) if doc_id else None)
                 documents.append(np.append(ids, np.uint32(end_id)))
                 waiting += len(ids) + 1
                 if waiting >= FILE_IDS:
@@ -154,7 +156,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID
             yield finish()
 
     rows = (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-            .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+            .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+            # Ids travel as text, as a missing one would turn its batch's numbers into doubles.
+            .withColumn("doc_id", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
     return written_files(rows, "token-files",
                          "path string, first_doc_id long, number int, n_docs long, n_tokens long", write)
 
@@ -172,7 +176,9 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 for doc_id, ids in unpack_file(read_file(path)):
                     rows.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                     start += len(ids)
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
+                doc_ids, *rest = zip(*rows)
+                yield pd.DataFrame(dict(zip(["doc_id", "start", "n_tokens", "ids_crc32"],
+                                            [pd.array(doc_ids, "Int64"), *rest])))
 
     # One row per file. Documents with one id share a task, so (first_doc_id, number) orders the files.
     before = Window.orderBy("first_doc_id", "number").rowsBetween(Window.unboundedPreceding, -1)

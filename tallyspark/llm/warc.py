@@ -35,26 +35,26 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORD_DATE = "1970-01-01T00:00:00Z"
 
 
-def _record_id(page_id: int) -> str:
+def _record_id(page_id: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
 
 
-def warc_record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC/1.1 record; a revisit carries the headers only."""
+def warc_record(page_id: str, url: str, payload: bytes, digest: str, refers_to: str) -> bytes:
+    """One WARC/1.1 record; a revisit, which refers to a page, carries the headers only."""
     # Header values are one line each.
     target = url if url.isprintable() and " " not in url else "".join(
         c if c.isprintable() and c != " " else "%{:02X}".format(ord(c)) for c in url)
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if refers_to else 'response'}",
              f"WARC-Record-ID: {_record_id(page_id)}", f"WARC-Date: {RECORD_DATE}",
              f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha256:{digest}",
              f"X-Page-Id: {page_id}", f"X-Payload-Length: {len(payload)}"]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode()
-    if refers_to is None:
-        block += payload
-    else:
+    if refers_to:
         lines += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: {_record_id(refers_to)}",
                   f"X-Refers-To-Page-Id: {refers_to}"]
+    else:
+        block += payload
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -94,8 +94,7 @@ def _write_archives(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd
     for batch in batches:
         for page_id, url, html, digest, refers_to in zip(
                 batch["page_id"], batch["url"], batch["html"], batch["digest"], batch["refers_to"]):
-            record = warc_record(page_id, url, html.encode(), digest,
-                                 None if pd.isna(refers_to) else int(refers_to))
+            record = warc_record(page_id, url, html.encode(), digest, refers_to)
             n_records += 1
             if packer is None:
                 sample.append(record)
@@ -117,7 +116,7 @@ def write_warc(pages: DataFrame) -> DataFrame:
 
     Of the pages with one payload of at least 100 bytes, that with the smallest
     id is stored as a response and the others as revisits that refer to it.
-    Null html and url count as empty. Repeated rows are records of their own: those of
+    Null html and url count as empty. A page without an id is a response. Repeated rows are records of their own: those of
     the smallest id are all responses.
     """
     html = F.coalesce("html", F.lit(""))
@@ -125,9 +124,11 @@ def write_warc(pages: DataFrame) -> DataFrame:
                          F.sha2(html, 256).alias("digest"))
     firsts = (sized.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).groupBy("digest")
               .agg(F.min("page_id").alias("first_id")))
+    # Ids travel as text, empty where there is none: a missing one would turn its batch's numbers into doubles.
+    refers_to = F.when(F.col("first_id") != F.col("page_id"), F.col("first_id"))
     records = sized.join(firsts, "digest", "left").select(
-        "page_id", "url", "html", "digest",
-        F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")).alias("refers_to"))
+        F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "html", "digest",
+        F.coalesce(refers_to.cast("string"), F.lit("")).alias("refers_to"))
     return written_files(records, "warc", "path string, n_records long", _write_archives)
 
 
@@ -158,9 +159,8 @@ def _read_archive(path: str) -> Iterator[pd.DataFrame]:
         digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
         if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
             raise ValueError(f"payload of page {fields['X-Page-Id']} doesn't match its digest")
-        refers_to = fields.get("X-Refers-To-Page-Id")
-        rows.append((int(fields["X-Page-Id"]), fields["WARC-Target-URI"], int(fields["X-Payload-Length"]),
-                     digest, kind, refers_to and int(refers_to),
+        rows.append((fields["X-Page-Id"] or None, fields["WARC-Target-URI"], int(fields["X-Payload-Length"]),
+                     digest, kind, fields.get("X-Refers-To-Page-Id"),
                      payload.decode() if kind == "response" else None))
         size += len(payload)
         if size > 8 << 20:
@@ -170,9 +170,8 @@ def _read_archive(path: str) -> Iterator[pd.DataFrame]:
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type",
-                                        "refers_to", "html"])
-    return frame.astype({"refers_to": "Int64"})
+    return pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type",
+                                       "refers_to", "html"])
 
 
 def read_warc(manifest: DataFrame) -> DataFrame:
@@ -180,8 +179,9 @@ def read_warc(manifest: DataFrame) -> DataFrame:
 
     A revisit has a null ``html``: its payload is that of page ``refers_to``.
     """
-    return read_files(manifest, "page_id long, url string, payload_bytes long, payload_digest string, "
-                      "record_type string, refers_to long, html string", _read_archive)
+    records = read_files(manifest, "page_id string, url string, payload_bytes long, payload_digest string, "
+                         "record_type string, refers_to string, html string", _read_archive)
+    return records.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def archive_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,3 +97,16 @@ def test_archives_give_back_pages(spark):
         assert (row["record_type"], row["refers_to"]) == (("revisit", 1) if revisit else ("response", None))
         assert row["html"] == (None if revisit else html or "")
     assert read_warc(write_warc(table.limit(0))).count() == 0
+
+
+def test_archives_and_token_files_keep_large_ids_beside_missing_ones(spark):
+    text = "the same page " * 20
+    ids = [None, 2**60 + 3, 2**60 + 1, None, -5]
+    rows = [(i, "u", text if i != -5 else "other") for i in ids]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = [(r["page_id"], r["record_type"], r["refers_to"]) for r in read_warc(write_warc(pages)).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(None, "response", None), (None, "response", None), (-5, "response", None),
+         (2**60 + 1, "response", None), (2**60 + 3, "revisit", 2**60 + 1)], key=str)
+    files = read_token_files(write_token_files(pages, TOKENIZER, id_col="page_id", text_col="html"))
+    assert [r["doc_id"] for r in files.orderBy("start").collect()] == [None, None, -5, 2**60 + 1, 2**60 + 3]

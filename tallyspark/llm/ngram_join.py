@@ -198,8 +198,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     n_blocks = F.ceil(F.col("n_docs") / BLOCK_DOCS)
     by_band = (shared.where("rep = head").join(groups, F.col("head") == F.col("node")).groupBy("component")
                .agg(F.sum(F.col("n_docs") * n_blocks).alias("band_reads")))
-    loose = (groups.groupBy("component").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") > BLOCK_DOCS)
-             .join(by_band, "component").where(F.col("band_reads") < F.col("n_docs") * n_blocks).select("component"))
+    loose = stored(groups.groupBy("component").agg(F.count("*").alias("n_docs"))
+                   .where(F.col("n_docs") > BLOCK_DOCS).join(by_band, "component")
+                   .where(F.col("band_reads") < F.col("n_docs") * n_blocks).select("component"), "loose-groups")
     compared = stored(
         groups.join(loose, "component", "left_anti").select(
             F.col("node").alias("rep"), F.lit(ALL_BANDS).alias("place"), F.col("component").alias("band"))
@@ -208,8 +209,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .join(sets.select("rep", "copies", "n_shingles"), "rep"), "compared")
     blocks = compared.groupBy("place", "band").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks"))
-    members = compared.join(blocks, ["place", "band"]).select(
-        "place", "band", "rep", "copies", "n_blocks", F.pmod(F.xxhash64("rep"), "n_blocks").alias("block"))
+    # Stored, its size is known: while it is small, Spark sends it to the texts instead of shuffling all of them.
+    members = stored(compared.join(blocks, ["place", "band"]).select(
+        "place", "band", "rep", "copies", "n_blocks", F.pmod(F.xxhash64("rep"), "n_blocks").alias("block")),
+        "compared-blocks")
     cells = (rows.join(members, F.col("doc_id") == F.col("rep")).dropDuplicates(["rep", "place", "band"])
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
              .select("place", "band", F.least("block", "other").alias("low"),

@@ -7,11 +7,10 @@ follows the last level. Each leaf is a template; leaves that several documents
 share are boilerplate.
 
 A field that holds plain words, such as a name, spreads its template over many
-leaves. So lines are also gathered by stems, a few words at either end. A few lines
-drawn from each stem are compared with all of them, word by word. If at least
-half of the stem's texts are like one of the drawn lines in most places, those lines
-follow a template, and the places where they differ are its fields. Other lines of
-the stem stay.
+leaves. So lines are also gathered by stems, a few words at either end. Lines that
+share a stem and enough further words at the same places follow a template, and
+their other places are its fields. Every choice of places is counted, so a stem may
+hold any number of templates beside lines that follow none. Those stay.
 
 A long line is a passage: word for word, it recurs by chance nowhere, so two
 texts are enough. Only different texts count anywhere: copies of one text say nothing
@@ -20,6 +19,8 @@ about its lines.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,8 @@ PASSAGE_TEXTS = 2
 FIELD = "<*>"
 #: Words at a line's end that are compared beside its leading ones.
 ENDING = 3
-#: Lines drawn from a stem, the least share of places where a line agrees with one of them, and the
-#: least share of the stem's texts that do so.
-DRAWN, LEAST_AGREED, LEAST_SHARE = 6, 0.6, 0.5
+#: The least share of a line's compared places that its template holds.
+LEAST_AGREED = 0.6
 
 
 def _opened(words: Column) -> Column:
@@ -52,38 +52,46 @@ def _recurring(lines: DataFrame, key: str, min_texts: int) -> DataFrame:
             .agg(F.count("*").alias("n_texts")).where(F.col("n_texts") >= min_texts).select(key))
 
 
-def _is_like(drawn: Column) -> Column:
-    """Whether a line's ``seen`` words agree with those of a drawn line in most places."""
-    same = F.filter(F.zip_with("seen", drawn, lambda a, b: F.when(a == b, a)), lambda word: word.isNotNull())
-    worded = F.filter(same, lambda word: word != F.hash(F.lit(FIELD)))
-    # A stem's own words agree by themselves and prove nothing.
-    return ((F.size(same) >= LEAST_AGREED * F.size("seen")) & (F.size(same) > F.col("stem.size"))
-            & (F.size(worded) >= LEAST_WORDS))
-
-
 def _stem_templates(lines: DataFrame, min_texts: int) -> DataFrame:
-    """The ``lines`` that follow a template of their stem: (doc_id, text_key, place, n_words)."""
-    ends = F.array(
-        F.struct(F.lit(2).alias("size"), F.xxhash64("n_words", F.lit("start"), F.slice("seen", 1, 2)).alias("key")),
-        F.struct(F.lit(3).alias("size"), F.xxhash64("n_words", F.lit("end"), F.slice("seen", -3, 3)).alias("key")))
+    """The ``lines`` that follow a template with plain words as fields: (doc_id, text_key, place, n_words).
+
+    Every such template is found. It holds a stem and a choice of the line's other places, as few as
+    a template needs. Only words that recur at their place beside the stem can be chosen.
+    """
+    n_seen = F.size("seen")
+    ends = F.array(*(
+        F.struct(F.xxhash64("n_words", F.lit(end), words).alias("key"), F.size(words).alias("size"), rest.alias("rest"),
+                 F.size(F.filter(words, lambda word: word != F.hash(F.lit(FIELD)))).alias("worded"))
+        for end, words, rest in (("start", F.slice("seen", 1, 2), F.slice("seen", F.lit(3), n_seen)),
+                                 ("end", F.slice("seen", -3, 3), F.slice("seen", F.lit(1), n_seen - 3)))))
     stems = lines.where((F.col("n_words") > LEAST_WORDS) & F.col("leaf").isNotNull()).withColumn("stem", F.explode(ends))
-    spread = (stems.groupBy("stem").agg(F.min("leaf").alias("low"), F.max("leaf").alias("high"))
-              .where("low != high").select("stem"))
-    near = stored(stems.select("doc_id", "text_key", "place", "n_words", "stem", "seen").join(spread, "stem"),
-                  "line-stems")
-    # The order of a hash draws lines by text, so neither copies nor the number of lines in a text matter.
-    drawn = near.groupBy("stem").agg(*(
-        F.min(F.struct(F.xxhash64("text_key", F.lit(i)).alias("order"), "seen"))["seen"].alias(f"drawn_{i}")
-        for i in range(DRAWN)))
-    compared = stored(near.join(drawn, "stem").select(
-        "doc_id", "text_key", "place", "n_words", "stem",
-        *(_is_like(F.col(f"drawn_{i}")).alias(f"like_{i}") for i in range(DRAWN))), "compared-lines")
-    texts = compared.groupBy("stem", "text_key").agg(*(F.max(f"like_{i}").alias(f"like_{i}") for i in range(DRAWN)))
-    enough = F.greatest(F.lit(min_texts), LEAST_SHARE * F.count("*"))
-    templates = texts.groupBy("stem").agg(*((F.count_if(f"like_{i}") >= enough).alias(f"recurs_{i}")
-                                            for i in range(DRAWN)))
-    follows = F.greatest(*(F.col(f"like_{i}") & F.col(f"recurs_{i}") for i in range(DRAWN)))
-    return compared.join(templates, "stem").where(follows).select("doc_id", "text_key", "place", "n_words")
+    spread = (stems.groupBy("stem.key").agg(F.min("leaf").alias("low"), F.max("leaf").alias("high"))
+              .where("low != high").select("key"))
+    # A stem's own words agree by themselves and prove nothing, so at least one more place must agree.
+    chosen = F.greatest(F.ceil(LEAST_AGREED * n_seen) - F.col("stem.size"), F.lit(1), LEAST_WORDS - F.col("stem.worded"))
+    line = ["doc_id", "text_key", "place", "n_words", "key", "n_chosen", "n_worded"]
+    words = stored(stems.select("doc_id", "text_key", "place", "n_words", "stem.key", chosen.cast("int").alias("n_chosen"),
+                                (LEAST_WORDS - F.col("stem.worded")).alias("n_worded"), "stem.rest").join(spread, "key")
+                   .select(*line, F.posexplode("rest").alias("at", "word"))
+                   .withColumn("placed_word", F.xxhash64("key", "at", "word")), "line-words")
+    common = (words.groupBy("placed_word").agg(F.count("*").alias("n"), F.min("text_key").alias("low"),
+                                               F.max("text_key").alias("high"))
+              .where((F.col("n") >= min_texts) & (F.col("low") != F.col("high"))).select("placed_word"))
+    able = (words.join(common, "placed_word").groupBy(*line)
+            .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("able"))
+            .where(F.size("able") >= F.col("n_chosen")).withColumn("n_able", F.size("able")))
+    most = DEPTH + ENDING - 2
+    choices = lines.sparkSession.createDataFrame(
+        [(n, k, list(c)) for n in range(1, most + 1) for k in range(1, n + 1) for c in combinations(range(n), k)],
+        "n_able int, n_chosen int, choice array<int>")
+    taken = F.transform("choice", lambda i: F.col("able")[i])
+    worded = F.size(F.filter("taken", lambda w: w["word"] != F.hash(F.lit(FIELD))))
+    templates = stored(able.join(F.broadcast(choices), ["n_able", "n_chosen"]).withColumn("taken", taken)
+                       .where(worded >= F.col("n_worded"))
+                       .select("doc_id", "text_key", "place", "n_words", F.xxhash64("key", "taken").alias("template")),
+                       "line-templates")
+    return (templates.join(_recurring(templates, "template", min_texts), "template")
+            .select("doc_id", "text_key", "place", "n_words"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = LEAST_TEXTS, id_col: str = "doc_id",

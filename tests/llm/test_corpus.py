@@ -138,6 +138,16 @@ def test_odd_lines_neither_hide_a_template_nor_go_with_it(spark):
     assert got == {i: text.split("\n")[0] for i, text, _ in rows} | {9: odd[1]}
 
 
+def test_rare_templates_of_a_common_opening_are_found(spark):
+    rng = random.Random(17)
+    names = [("Anna", "Travel"), ("Bela", "Food"), ("Chen", "Sports")]  # made up
+    lines = [f"Posted by {name} {word} {topic}" for word in ("in", "under") for name, topic in names]
+    rows = [(i, f"{prose(rng, 12)}\n{line}", "s") for i, line in enumerate(lines)]
+    others = [(100 + i, f"{prose(rng, 12)}\nPosted by {prose(rng, 3)}", "s") for i in range(60)]
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(table(spark, rows + others)).collect()}
+    assert got == {i: text.split("\n")[0] for i, text, _ in rows} | {i: text for i, text, _ in others}
+
+
 def test_passages_recur_from_two_texts_on(spark):
     rng = random.Random(7)
     passage, copied = prose(rng, 50), f"{prose(rng, 60)}\n{prose(rng, 9)}"

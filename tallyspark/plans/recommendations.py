@@ -5,8 +5,9 @@ orders that hold it, with the share of those orders. A customer's score for a pr
 sum of its shares over all products that the customer bought.
 
 Scale: companions are bounded by the catalogue and joined to the purchases, which
-were gathered per customer before. Scoring, ranking and filling up all reuse
-that one shuffle by customer. No customer is paired with the whole catalogue.
+were gathered per customer before. Customers are dealt out by the number of purchases
+to score, so a task's candidates don't grow with the order book. No customer is paired
+with the whole catalogue.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tallyspark.sources.tables import load_tables
 #: Companions kept for each product. More of them change few suggestions.
 COMPANIONS = 50
 SUGGESTIONS = 5
+#: Purchases scored by one task; each brings up to ``COMPANIONS`` candidates.
+SCORED_PURCHASES = 200_000
 
 
 def shared_orders(order_details: DataFrame) -> DataFrame:
@@ -59,9 +62,11 @@ def product_recommendations(customers: DataFrame, order_headers: DataFrame, orde
         F.struct(-F.coalesce("n_orders", F.lit(0)), "product_id"))), lambda p: p["product_id"])
 
     buyers = order_headers.join(customers.select("customer_id"), "customer_id").select("order_id", "customer_id")
-    bought = (order_details.select("order_id", "product_id")
-              .join(products.select("product_id"), "product_id").join(buyers, "order_id")
-              .groupBy("customer_id").agg(F.collect_set("product_id").alias("bought")))
+    bought = stored(order_details.select("order_id", "product_id")
+                    .join(products.select("product_id"), "product_id").join(buyers, "order_id")
+                    .groupBy("customer_id").agg(F.collect_set("product_id").alias("bought")), "purchases")
+    n_purchases = bought.agg(F.sum(F.size("bought"))).first()[0] or 0
+    bought = bought.repartition(n_purchases // SCORED_PURCHASES + 1, "customer_id")
     best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "other_id")
     # A product bought marks itself by a null share. Stored, this table has a known size: while it is
     # small, it is shipped to the purchases, which stay with their customer.

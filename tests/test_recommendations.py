@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir
+from tallyspark.plans import recommendations
 from tallyspark.plans.recommendations import product_recommendations, product_recommendations_job
 from tallyspark.sources.tables import SCHEMAS
 
@@ -74,3 +75,13 @@ def test_scores_and_filling_up(spark):
     assert "D" not in got
     none = product_recommendations(*(t.limit(0) for t in _tables(spark, orders, 6)))
     assert none.count() == 0
+
+
+def test_more_purchases_are_scored_by_more_tasks(spark, monkeypatch):
+    tables = _tables(spark, [(f"C{i}", [i % 7, (i + 1) % 7, (i * i) % 7]) for i in range(40)], 9)
+    whole = product_recommendations(*tables)
+    monkeypatch.setattr(recommendations, "SCORED_PURCHASES", 10)
+    parted = product_recommendations(*tables)
+    assert parted.rdd.getNumPartitions() >= 8 > whole.rdd.getNumPartitions()
+    rounded = lambda df: sorted((r[0], r[1], r[2], round(r[3], 9)) for r in df.collect())
+    assert rounded(parted) == rounded(whole)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tallyspark.plans import rates, sales
-from tallyspark.plans.order_facts import write_order_line_facts
+from tallyspark.plans.order_facts import order_line_facts, write_order_line_facts
 from tallyspark.sources.tables import load_tables
 
 
@@ -56,6 +56,20 @@ def test_order_line_facts_without_any_order(spark, scratch):
     assert facts.count() == 0 and "revenue" in facts.columns
 
 
+def test_order_lines_are_dealt_out_once(spark, capsys):
+    t = load_tables(spark, data_dir("sf0.001"))
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        facts = order_line_facts(t.order_details, t.order_headers, t.customers, t.products.limit(0), t.categories)
+        facts.select("order_id", "order_date", "discount").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    plan = capsys.readouterr().out
+    # Once for the lines and once for the headers; none for whole lines.
+    assert plan.count("hashpartitioning(order_id") == 2 and "REBALANCE" not in plan
+
+
 @pytest.mark.parametrize("days", [7, 20])
 def test_stacked_report_holds_the_three_reports(spark, days):
     t = load_tables(spark, data_dir("sf0.001"))

@@ -118,9 +118,11 @@ def repeated_order_lines(order_details: DataFrame) -> DataFrame:
     """Order line rows that occur more than once, with their number of copies.
 
     Grouping treats two nulls as equal, so lines without a price that agree on
-    every other column are copies.
+    every other column are copies. Lines are dealt out before they are counted: few
+    repeat, so a task that counted all lines of its part of a file first would hold
+    nearly every one in memory.
     """
-    return (order_details.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return (order_details.repartition(*LINE_COLUMNS).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

@@ -165,3 +165,9 @@ def test_name_collisions_and_near_matches(spark):
          (4, "ZZZZZ99", dt.datetime(2024, 1, 2), None, None, None, None)], SCHEMAS["order_headers"])
     got = sorted(tuple(r) for r in quality.customer_key_near_matches(headers, customers).collect())
     assert got == [("ABCDE01 ", "ABCDE01", 2), ("abcde01", "ABCDE01", 1)]
+
+
+def test_order_lines_are_dealt_out_before_they_are_counted(spark, capsys):
+    quality.repeated_order_lines(load_tables(spark, data_dir("sf0.001")).order_details).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.tables import read_table, stored
@@ -52,32 +52,47 @@ def _recurring(lines: DataFrame, key: str, min_texts: int) -> DataFrame:
             .agg(F.count("*").alias("n_texts")).where(F.col("n_texts") >= min_texts).select(key))
 
 
-def _stem_templates(lines: DataFrame, min_texts: int) -> DataFrame:
-    """The ``lines`` that follow a template with plain words as fields: (doc_id, text_key, place, n_words).
+def _patterns(lines: DataFrame, min_texts: int) -> DataFrame:
+    """Distinct patterns of ``lines`` beside each stem that several share, with their texts.
 
-    Every such template is found. It holds a stem and a choice of the line's other places, as few as
-    a template needs. Only words that recur at their place beside the stem can be chosen.
+    Equal lines stand for one another, so near copies of a document add little. No template
+    needs more than ``min_texts`` texts of one pattern, and only so many are kept.
     """
     n_seen = F.size("seen")
     ends = F.array(*(
-        F.struct(F.xxhash64("n_words", F.lit(end), words).alias("key"), F.size(words).alias("size"), rest.alias("rest"),
-                 F.size(F.filter(words, lambda word: word != F.hash(F.lit(FIELD)))).alias("worded"))
-        for end, words, rest in (("start", F.slice("seen", 1, 2), F.slice("seen", F.lit(3), n_seen)),
-                                 ("end", F.slice("seen", -3, 3), F.slice("seen", F.lit(1), n_seen - 3)))))
+        F.struct(F.xxhash64("n_words", F.lit(end), words).alias("key"), F.lit(end == "start").alias("first"))
+        for end, words in (("start", F.slice("seen", 1, 2)), ("end", F.slice("seen", -3, 3)))))
     stems = lines.where((F.col("n_words") > LEAST_WORDS) & F.col("leaf").isNotNull()).withColumn("stem", F.explode(ends))
-    spread = (stems.groupBy("stem.key").agg(F.min("leaf").alias("low"), F.max("leaf").alias("high"))
+    shared = (stems.groupBy("stem.key").agg(F.min("pattern").alias("low"), F.max("pattern").alias("high"))
               .where("low != high").select("key"))
+    texts = (stems.select("stem.*", "pattern", "text_key", "seen").join(shared, "key")
+             .groupBy("key", "pattern", "text_key").agg(F.first("first").alias("first"), F.first("seen").alias("seen"))
+             .withColumn("nth", F.row_number().over(Window.partitionBy("key", "pattern").orderBy("text_key")))
+             .where(F.col("nth") <= min_texts))
+    own = F.when(F.col("first"), F.slice("seen", 1, 2)).otherwise(F.slice("seen", -3, 3))
+    rest = F.when(F.col("first"), F.slice("seen", F.lit(3), n_seen)).otherwise(F.slice("seen", F.lit(1), n_seen - 3))
+    n_worded = LEAST_WORDS - F.size(F.filter(own, lambda word: word != F.hash(F.lit(FIELD))))
     # A stem's own words agree by themselves and prove nothing, so at least one more place must agree.
-    chosen = F.greatest(F.ceil(LEAST_AGREED * n_seen) - F.col("stem.size"), F.lit(1), LEAST_WORDS - F.col("stem.worded"))
-    line = ["doc_id", "text_key", "place", "n_words", "key", "n_chosen", "n_worded"]
-    words = stored(stems.select("doc_id", "text_key", "place", "n_words", "stem.key", chosen.cast("int").alias("n_chosen"),
-                                (LEAST_WORDS - F.col("stem.worded")).alias("n_worded"), "stem.rest").join(spread, "key")
-                   .select(*line, F.posexplode("rest").alias("at", "word"))
-                   .withColumn("placed_word", F.xxhash64("key", "at", "word")), "line-words")
-    common = (words.groupBy("placed_word").agg(F.count("*").alias("n"), F.min("text_key").alias("low"),
-                                               F.max("text_key").alias("high"))
-              .where((F.col("n") >= min_texts) & (F.col("low") != F.col("high"))).select("placed_word"))
-    able = (words.join(common, "placed_word").groupBy(*line)
+    n_chosen = F.greatest(F.ceil(LEAST_AGREED * n_seen) - F.size(own), F.lit(1), n_worded).cast("int")
+    return stored(texts.groupBy("key", "pattern").agg(F.first("first").alias("first"), F.first("seen").alias("seen"),
+                                                      F.collect_list("text_key").alias("texts"))
+                  .select("key", "pattern", "texts", n_chosen.alias("n_chosen"), n_worded.alias("n_worded"),
+                          rest.alias("rest")), "line-patterns")
+
+
+def _stem_templates(lines: DataFrame, min_texts: int) -> DataFrame:
+    """The ``pattern`` of each of the ``lines`` that follow a template with plain words as fields.
+
+    Every such template is found. It holds a stem and a choice of the line's other places, as few as
+    a template needs. Only words that other patterns hold at their place beside the stem can be chosen.
+    """
+    patterns = _patterns(lines, min_texts)
+    pattern = ["key", "pattern", "n_chosen", "n_worded"]
+    words = (patterns.select(*pattern, F.size("texts").alias("n_texts"), F.posexplode("rest").alias("at", "word"))
+             .withColumn("placed_word", F.xxhash64("key", "at", "word")))
+    common = (words.groupBy("placed_word").agg(F.count("*").alias("n"), F.sum("n_texts").alias("n_texts"))
+              .where((F.col("n") > 1) & (F.col("n_texts") >= min_texts)).select("placed_word"))
+    able = (words.join(common, "placed_word").groupBy(*pattern)
             .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("able"))
             .where(F.size("able") >= F.col("n_chosen")).withColumn("n_able", F.size("able")))
     most = DEPTH + ENDING - 2
@@ -86,12 +101,12 @@ def _stem_templates(lines: DataFrame, min_texts: int) -> DataFrame:
         "n_able int, n_chosen int, choice array<int>")
     taken = F.transform("choice", lambda i: F.col("able")[i])
     worded = F.size(F.filter("taken", lambda w: w["word"] != F.hash(F.lit(FIELD))))
-    templates = stored(able.join(F.broadcast(choices), ["n_able", "n_chosen"]).withColumn("taken", taken)
+    templates = stored(able.join(patterns.select("key", "pattern", "texts"), ["key", "pattern"])
+                       .join(F.broadcast(choices), ["n_able", "n_chosen"]).withColumn("taken", taken)
                        .where(worded >= F.col("n_worded"))
-                       .select("doc_id", "text_key", "place", "n_words", F.xxhash64("key", "taken").alias("template")),
-                       "line-templates")
-    return (templates.join(_recurring(templates, "template", min_texts), "template")
-            .select("doc_id", "text_key", "place", "n_words"))
+                       .select("pattern", "texts", F.xxhash64("key", "taken").alias("template")), "line-templates")
+    texts = templates.select("template", F.explode("texts").alias("text_key"))
+    return templates.join(_recurring(texts, "template", min_texts), "template").select("pattern").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = LEAST_TEXTS, id_col: str = "doc_id",
@@ -113,20 +128,20 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = LEAST_TEXTS, id_col:
     seen = F.when(F.col("n_words") <= DEPTH + ENDING, F.col("first")).otherwise(F.concat("leading", last))
     lines = stored(
         rows.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .withColumn("n_words", F.regexp_count("line", F.lit(r"\S+")))
-        .where(F.col("n_words") >= LEAST_WORDS).withColumn("first", first)
+        .withColumn("n_words", F.regexp_count("line", F.lit(r"\S+"))).withColumn("first", first)
         .withColumn("leading", F.slice("first", 1, DEPTH))
-        .withColumn("worded", F.exists("leading", lambda word: word != FIELD))
-        .where(F.col("worded") | (F.col("n_words") >= PASSAGE_WORDS))
+        # Lines that can't follow a template get no leaf. Filtering them here would parse each line twice.
+        .withColumn("worded", (F.col("n_words") >= LEAST_WORDS) & F.exists("leading", lambda word: word != FIELD))
         .select("doc_id", "text_key", "place", "n_words",
                 F.when(F.col("worded"), F.xxhash64("n_words", "leading")).alias("leaf"),
                 F.when(F.col("worded"), F.transform(seen, lambda word: F.hash(word))).alias("seen"),
                 F.when(F.col("n_words") >= PASSAGE_WORDS, F.xxhash64(F.trim("line"))).alias("passage")),
-        "line-leaves")
+        "line-leaves").withColumn("pattern", F.xxhash64("n_words", "seen"))
     place = ["doc_id", "text_key", "place", "n_words"]
     by_leaf = lines.join(_recurring(lines, "leaf", min_texts), "leaf").select(place)
     passages = lines.join(_recurring(lines, "passage", PASSAGE_TEXTS), "passage").select(place)
-    dropped = (by_leaf.unionByName(passages).unionByName(_stem_templates(lines, min_texts)).distinct()
+    by_stem = lines.join(_stem_templates(lines, min_texts), "pattern").select(place)
+    dropped = (by_leaf.unionByName(passages).unionByName(by_stem).distinct()
                .groupBy("doc_id", "text_key")
                .agg(F.collect_list("place").alias("places"), F.sum("n_words").alias("dropped_words")))
     kept = F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains("places", place))

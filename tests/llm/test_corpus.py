@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyspark.llm import line_templates
 from tallyspark.llm.decontaminate import RADIUS, HammingIndex, find_leaks, fingerprint, weighted_similarity
 from tallyspark.llm.exact_dedup import bucket_directory, exact_duplicates
 from tallyspark.llm.line_templates import drop_recurring_lines
@@ -15,6 +16,7 @@ from tallyspark.llm.mixing import mix_sources
 from tallyspark.llm.ngram_join import BAND_VALUES, BANDS, minhash, near_duplicates, similar_pairs
 from tallyspark.llm.sharding import shard_by_bytes
 from tallyspark.llm.toxicity import fit_toxicity, keep_clean, score_toxicity
+from tallyspark.operators.storage import stored
 
 DOCS = "doc_id long, text string, source string"
 
@@ -148,6 +150,28 @@ def test_rare_templates_of_a_common_opening_are_found(spark):
     assert got == {i: text.split("\n")[0] for i, text, _ in rows} | {i: text for i, text, _ in others}
 
 
+def test_near_copies_add_no_choices_of_places(spark, monkeypatch):
+    """Equal lines of different texts are compared with other lines once, not text by text."""
+    sizes = {}
+
+    def sized(df, name):
+        result = stored(df, name)
+        sizes[name] = result.count()
+        return result
+
+    monkeypatch.setattr(line_templates, "stored", sized)
+    rng = random.Random(19)
+    shared = "\n".join(f"Posted by {name} in {topic} on this very fine day" for name, topic in
+                       [("Anna", "Travel"), ("Bela", "Food")])  # made up
+    rows = [[(i, f"{shared}\n{prose(rng, 12)}", "s") for i in range(n)] for n in (4, 40)]
+    choices = []
+    for some in rows:
+        got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(table(spark, some)).collect()}
+        assert got == {i: text.split("\n")[2] for i, text, _ in some}
+        choices.append(sizes["line-templates"])
+    assert choices[0] == choices[1] > 0
+
+
 def test_passages_recur_from_two_texts_on(spark):
     rng = random.Random(7)
     passage, copied = prose(rng, 50), f"{prose(rng, 60)}\n{prose(rng, 9)}"

@@ -32,6 +32,8 @@ WORD = U(16)
 CONTEXTS = 1 << 18
 #: Ids between updates of the mixing shares and of the order-0 distribution.
 UPDATE_IDS = 1 << 15
+#: How often in a row a prediction was right after one more hit, by how often before.
+STREAK = np.array([1, 2, 3, 3])
 
 
 class _Model:
@@ -51,14 +53,16 @@ class _Model:
         self._update()
 
     def _update(self) -> None:
-        for state, hit2, hit1, ids in self.waiting:
-            for column, weights in enumerate((None, hit2, hit1)):
-                self.cases[:, column] += np.bincount(state, weights, 32)
+        if self.waiting:
+            state, hit2, hit1, ids = map(np.concatenate, zip(*self.waiting))
+            cases = np.bincount(state + 32 * hit2 + 64 * hit1, minlength=96).reshape(3, 32)
+            self.cases += np.stack((cases.sum(0), cases[1], cases[2]), 1)
             self.counts += np.bincount(ids, minlength=len(self.counts))
             self.n_seen += len(ids)
         self.waiting, self.n_waiting = [], 0
         shares = (self.cases[:, 1:] + 0.4) / (self.cases[:, :1] + 2) * 65000
-        self.shares = shares.astype(np.uint64) + U(1)
+        share2, share1 = np.ascontiguousarray(shares.T).astype(np.uint64) + U(1)
+        self.end2, self.end1 = share2, share2 + share1
         spare = (1 << 22) - len(self.counts)
         sizes = self.counts * spare // max(self.n_seen, 1) + 1 if self.n_seen else np.full(
             len(self.counts), (1 << 22) // max(len(self.counts), 1))
@@ -66,20 +70,18 @@ class _Model:
 
     def predict(self) -> tuple[np.ndarray, ...]:
         """Predicted ids of order 2 and 1, and where their shares of the code space end."""
-        self.context2 = (self.last2 * 40503 + self.last1 * 9973) % CONTEXTS
-        two, one = self.order2[self.context2], self.order1[self.last1]
+        self.context2 = (self.last2 * 40503 + self.last1 * 9973) & (CONTEXTS - 1)
+        two, one = self.order2.take(self.context2), self.order1.take(self.last1)
         self.id2, self.id1 = two >> 2, one >> 2
         self.state = (two & 3) * 4 + (one & 3) + 16 * (self.id1 == self.id2)
-        shares = self.shares[self.state]
-        end2 = shares[:, 0]
-        return self.id2, self.id1, end2, end2 + shares[:, 1]
+        return self.id2, self.id1, self.end2.take(self.state), self.end1.take(self.state)
 
     def learn(self, ids: np.ndarray) -> None:
         hit2, hit1 = self.id2 == ids, self.id1 == ids
         self.waiting.append((self.state, hit2, hit1 & ~hit2, ids))
         self.n_waiting += len(ids)
-        self.order2[self.context2] = ids * 4 + np.where(hit2, np.minimum((self.state >> 2 & 3) + 1, 3), 0)
-        self.order1[self.last1] = ids * 4 + np.where(hit1, np.minimum((self.state & 3) + 1, 3), 0)
+        self.order2[self.context2] = ids * 4 + hit2 * STREAK.take(self.state >> 2 & 3)
+        self.order1[self.last1] = ids * 4 + hit1 * STREAK.take(self.state & 3)
         self.last2, self.last1 = self.last1, ids
         if self.n_waiting >= min(UPDATE_IDS, self.n_seen + 1):
             self._update()

@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyspark.llm import range_coder
 from tallyspark.llm.archive_files import read_file, write_file, written_files
@@ -29,13 +30,62 @@ END_ID = 0
 FILE_IDS = 1 << 23
 
 #: White space that a byte-level tokenizer may join across a blank: such texts are encoded whole.
-JOINED_SPACE = re.compile(r"\s (?!\S)")
-#: Words that can't be joined with others, as white space may go with the next blank.
-SPACED = re.compile(r"\s|^$")
-KNOWN_WORDS = 1_000_000
-#: New words encoded at once, and characters of text looked through for them.
-JOINED_WORDS = 1000
-BATCH_CHARS = 1 << 20
+JOINED_SPACE = re.compile(r" (?!\S)(?<=\s )")
+#: Letters of the Latin script, a run of which is never split before its pairs are merged.
+LATIN = "A-Za-zÀ-ÖØ-öø-ʯ"
+LATIN_WORD = re.compile(f"[{LATIN}]+")
+#: Places inside a word where the tokenizer always splits: after letters, and after a single line feed.
+SPLITS = re.compile(rf"(?<=[{LATIN}])(?=[!-&(-@\[-`{{-~\n])|(?<=\S\n)(?=[{LATIN}])")
+#: New words after which those not met since the last such point are forgotten.
+KNOWN_WORDS = 500_000
+
+
+class _Spelling(dict):
+    """How a byte-level tokenizer spells each character, for ``str.translate``."""
+
+    def __missing__(self, char: int) -> str:
+        self[char] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(char))[0][0]
+        return self[char]
+
+
+class _KnownWords(dict):
+    """Token ids of words that follow ``lead``, looked up once each.
+
+    Runs of letters go straight to the tokenizer's model. A word with punctuation consists of parts that are
+    mostly known; parts after its first are looked up in ``inner``. The whole tokenizer encodes what is left.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, lead: str, inner: _KnownWords | None = None):
+        self.tokenizer, self.merge, self.lead = tokenizer, tokenizer.model.tokenize, lead
+        self.inner = self if inner is None else inner
+        self.older: dict[str, bytes] = {}
+        self.spelling = _Spelling()
+        self.sign = lead.translate(self.spelling)
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        how = tokenizer.pre_tokenizer
+        self.splits = (tokenizer.normalizer is None and isinstance(how, ByteLevel) and how.use_regex
+                       and not how.add_prefix_space and not any(token.strip().isalpha() for token in self.added))
+
+    def _encode(self, word: str) -> bytes:
+        if self.splits:
+            if word.isalpha() and (word.isascii() or LATIN_WORD.fullmatch(word)):
+                spelled = word if word.isascii() else word.translate(self.spelling)
+                ids = [token.id for token in self.merge(self.sign + spelled)]
+                return struct.pack(f"<{len(ids)}I", *ids)
+            first, *rest = SPLITS.split(word)
+            if rest and not any(token in self.lead + word for token in self.added):
+                return self[first] + b"".join([self.inner[part] for part in rest])
+        ids = self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        content = self[word] = self.older.pop(word, None) or self._encode(word)
+        return content
+
+    def age(self) -> None:
+        """Forgets the words that were not met since the last call."""
+        self.older = dict(self)
+        self.clear()
 
 
 class WordEncoder:
@@ -43,53 +93,25 @@ class WordEncoder:
 
     The tokenizer never joins two words at a blank, which starts the next token.
     The ids of a text are those of its words in a row, so known words are looked
-    up. The store of known words starts anew when it is full.
+    up. Words that were not met for long are forgotten.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        blank = self._ids([" a"])[0]  # tokens that start with a blank are spelled with its sign
-        sign = self.tokenizer.id_to_token(int(blank[0]))[0]
-        self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.starts[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(sign)]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Looks many new words up at once: joined by blanks, each starts at the next token with one."""
-        alone = [w for w in words if SPACED.search(w)]
-        self.known.update(zip(alone, (ids.tobytes() for ids in self._ids([" " + w for w in alone]))))
-        plain = [w for w in words if w not in self.known]
-        for at in range(0, len(plain), JOINED_WORDS):
-            part = plain[at:at + JOINED_WORDS]
-            ids = self._ids(["".join(" " + w for w in part)])[0]
-            places = (np.flatnonzero(self.starts[ids]) * 4).tolist() + [len(ids) * 4]
-            content = ids.tobytes()
-            self.known.update(zip(part, (content[i:j] for i, j in zip(places, places[1:])), strict=True))
-
-    def _encode_some(self, texts: list[str]) -> Iterator[np.ndarray]:
-        parted = [None if JOINED_SPACE.search(text) else text.split(" ") for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self._learn(list(set().union(*(words[1:] for words in parted if words)).difference(self.known)))
-        whole = iter(self._ids([text if words is None else words[0] for text, words in zip(texts, parted)]))
-        for words, first in zip(parted, whole):
-            rest = b"".join(map(self.known.__getitem__, words[1:])) if words else b""
-            yield np.concatenate((first, np.frombuffer(rest, "<u4")))
+        self.opening = _KnownWords(self.tokenizer, "")
+        self.known = _KnownWords(self.tokenizer, " ", self.opening)
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        some: list[str] = []
-        size = 0
         for text in texts:
-            some.append(text)
-            size += len(text)
-            if size >= BATCH_CHARS:
-                yield from self._encode_some(some)
-                some, size = [], 0
-        yield from self._encode_some(some)
+            if len(self.known) + len(self.opening) > KNOWN_WORDS:
+                self.known.age()
+                self.opening.age()
+            if JOINED_SPACE.search(text):
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            else:
+                first, *words = text.split(" ")
+                yield np.frombuffer(self.opening[first] + b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
 @cache

@@ -66,6 +66,23 @@ def test_words_encode_as_the_whole_text_does(text):
     assert ENCODER([text]).__next__().tolist() == WHOLE.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.sampled_from(["Ab", "é", "'ll", "'", "1", "²", ",", ".", "\n", "\r\n", " ", "_", "中", "\u0300",
+                                 "<|endoftext|>", "<", "|"]), max_size=12))
+def test_parts_of_words_encode_as_the_whole_text_does(parts):
+    text = "".join(parts)
+    assert next(ENCODER([text])).tolist() == WHOLE.encode(text, add_special_tokens=False).ids
+
+
+def test_words_with_punctuation_reuse_their_parts():
+    encoder, merged = WordEncoder(TOKENIZER), []
+    merge = encoder.known.merge
+    encoder.known.merge = lambda word: merged.append(word) or merge(word)
+    text = "We reach, reach. reach! reach"
+    assert next(encoder([text])).tolist() == WHOLE.encode(text, add_special_tokens=False).ids
+    assert len(merged) == 1
+
+
 ENCODER, WHOLE = WordEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
 
 

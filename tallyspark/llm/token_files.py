@@ -9,12 +9,14 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,20 +27,49 @@ from tallyspark.llm import range_coder
 from tallyspark.llm.archive_files import read_file, write_file, written_files
 from tallyspark.llm.tables import read_table
 
-MAGIC = b"IDRC0002"
+MAGIC = b"IDRC0003"
 END_ID = 0
 FILE_IDS = 1 << 23
 
-#: White space that a byte-level tokenizer may join across a blank: such texts are encoded whole.
-JOINED_SPACE = re.compile(r" (?!\S)(?<=\s )")
-#: Letters of the Latin script, a run of which is never split before its pairs are merged.
+#: Letters of the Latin script, which every version of Unicode counts as letters.
 LATIN = "A-Za-zÀ-ÖØ-öø-ʯ"
 LATIN_WORD = re.compile(f"[{LATIN}]+")
-#: Places inside a word where the tokenizer always splits: after letters, and after a single line feed.
-SPLITS = re.compile(rf"(?<=[{LATIN}])(?=[!-&(-@\[-`{{-~\n])|(?<=\S\n)(?=[{LATIN}])")
+#: Characters that are cut into words at once.
+CUT_CHARS = 1 << 22
 #: New words after which those not met since the last such point are forgotten.
 KNOWN_WORDS = 500_000
 
+#: Kinds of characters. Tokenizers may differ on whether an unclear one is white space.
+OTHER, LETTER, DIGIT, SIGN, APOSTROPHE, BLANK, SPACE, UNCLEAR = range(8)
+
+
+def _kinds() -> np.ndarray:
+    """The kind of every character, by code point."""
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    narrow = "".join(map(chr, range(0x3001)))  # all but OTHER lie below
+    for kind, chars in ((UNCLEAR, r"\s\u180e"), (SPACE, r"\t\n\r"), (BLANK, " "), (LETTER, LATIN), (DIGIT, "0-9"),
+                        (SIGN, r"!-/:-@\[-`{-~"), (APOSTROPHE, "'")):
+        kinds[[match.start() for match in re.finditer(f"[{chars}]", narrow)]] = kind
+    return kinds
+
+
+def _cuts(by_kind: bool) -> np.ndarray:
+    """Whether a token always starts at a character, by the kinds of the one before, itself and the one after.
+
+    That holds for a blank between two words. ``by_kind`` adds what the usual byte-level pattern splits: runs of
+    letters, digits and signs (an apostrophe may join letters), and white space, whose last character is apart.
+    """
+    before, here, after = np.indices((8, 8, 8))
+    if not by_kind:
+        return ((before < BLANK) & (here == BLANK) & (after < BLANK)).ravel()
+    space = (here == BLANK) | (here == SPACE)
+    run = (before >= LETTER) & (before <= SIGN) & (here >= LETTER) & (here <= APOSTROPHE) & (before != here)
+    return (space & ((before < BLANK) | (after < BLANK)) | (before == SPACE) & (here < BLANK)
+            | run & ~((before == SIGN) & (here == APOSTROPHE))).ravel()
+
+
+KINDS = _kinds()
+
 
 class _Spelling(dict):
     """How a byte-level tokenizer spells each character, for ``str.translate``."""
@@ -49,33 +80,24 @@ class _Spelling(dict):
 
 
 class _KnownWords(dict):
-    """Token ids of words that follow ``lead``, looked up once each.
+    """Token ids of words that begin with ``lead``, looked up once each.
 
-    Runs of letters go straight to the tokenizer's model. A word with punctuation consists of parts that are
-    mostly known; parts after its first are looked up in ``inner``. The whole tokenizer encodes what is left.
+    With ``direct``, runs of letters go straight to the tokenizer's model.
     """
 
-    def __init__(self, tokenizer: Tokenizer, lead: str, inner: _KnownWords | None = None):
-        self.tokenizer, self.merge, self.lead = tokenizer, tokenizer.model.tokenize, lead
-        self.inner = self if inner is None else inner
+    def __init__(self, tokenizer: Tokenizer, lead: str, direct: bool):
+        self.tokenizer, self.merge, self.lead, self.direct = tokenizer, tokenizer.model.tokenize, lead, direct
         self.older: dict[str, bytes] = {}
         self.spelling = _Spelling()
         self.sign = lead.translate(self.spelling)
-        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        how = tokenizer.pre_tokenizer
-        self.splits = (tokenizer.normalizer is None and isinstance(how, ByteLevel) and how.use_regex
-                       and not how.add_prefix_space and not any(token.strip().isalpha() for token in self.added))
 
     def _encode(self, word: str) -> bytes:
-        if self.splits:
-            if word.isalpha() and (word.isascii() or LATIN_WORD.fullmatch(word)):
-                spelled = word if word.isascii() else word.translate(self.spelling)
-                ids = [token.id for token in self.merge(self.sign + spelled)]
-                return struct.pack(f"<{len(ids)}I", *ids)
-            first, *rest = SPLITS.split(word)
-            if rest and not any(token in self.lead + word for token in self.added):
-                return self[first] + b"".join([self.inner[part] for part in rest])
-        ids = self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids
+        letters = word[len(self.lead):]
+        if self.direct and LATIN_WORD.fullmatch(letters):
+            spelled = letters if letters.isascii() else letters.translate(self.spelling)
+            ids = [token.id for token in self.merge(self.sign + spelled)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
@@ -91,27 +113,64 @@ class _KnownWords(dict):
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
-    The tokenizer never joins two words at a blank, which starts the next token.
-    The ids of a text are those of its words in a row, so known words are looked
-    up. Words that were not met for long are forgotten.
+    Texts are cut where a token always starts, so the ids of a text are those of
+    its words in a row, and known words are looked up. Words that were not met for
+    long are forgotten. Texts with a token that was added to the model are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.opening = _KnownWords(self.tokenizer, "")
-        self.known = _KnownWords(self.tokenizer, " ", self.opening)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        how = self.tokenizer.pre_tokenizer
+        usual = (self.tokenizer.normalizer is None and isinstance(how, ByteLevel) and how.use_regex
+                 and not how.add_prefix_space)
+        self.cuts = _cuts(usual)
+        self.opening = _KnownWords(self.tokenizer, "", usual)
+        self.known = _KnownWords(self.tokenizer, " ", usual)
+
+    def _cut(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, with a line feed after each text, and the places of those line feeds."""
+        joined = "\n".join([*texts, ""])
+        chars = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        kinds = KINDS.take(chars).astype(np.uint16)
+        around = kinds << 3
+        around[1:] += kinds[:-1] << 6
+        around[:-1] += kinds[1:]
+        starts = self.cuts.take(around)
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1) - 1
+        starts[0] = starts[ends] = starts[ends[:-1] + 1] = True
+        at = np.flatnonzero(starts)
+        content = joined.encode()
+        offsets = np.append(at, len(chars))
+        if len(content) > len(chars):
+            wide = np.cumsum((chars > 0x7F).astype(np.int8) + (chars > 0x7FF) + (chars > 0xFFFF), dtype=np.int64)
+            offsets[1:] += wide[offsets[1:] - 1]
+        words = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(content))
+        return words.dictionary_encode(), np.searchsorted(at, ends)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        words, ends = self._cut(texts)
+        known, opening = self.known, self.opening
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        contents = [(known if word[0] == " " else opening)[word] for word in distinct]
+        places = np.cumsum([0, *map(len, contents), 0]) // 4
+        which = words.indices.to_numpy().copy()
+        which[ends] = len(contents)  # the line feeds between texts have no ids
+        ids = pa.LargeListArray.from_arrays(places, np.frombuffer(b"".join(contents), "<u4")).take(pa.array(which))
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[ends])[:-1]
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for text in texts:
+        sizes = np.cumsum([len(text) for text in texts])
+        for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // CUT_CHARS)) + 1):
             if len(self.known) + len(self.opening) > KNOWN_WORDS:
                 self.known.age()
                 self.opening.age()
-            if JOINED_SPACE.search(text):
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            else:
-                first, *words = text.split(" ")
-                yield np.frombuffer(self.opening[first] + b"".join(map(self.known.__getitem__, words)), "<u4")
+            own = [texts[i] for i in some]
+            whole = {i for i, text in enumerate(own) if any(token in text for token in self.added)}
+            for i, ids in enumerate(self._encode(["" if i in whole else text for i, text in enumerate(own)])):
+                yield (np.array(self.tokenizer.encode(own[i], add_special_tokens=False).ids, "<u4")
+                       if i in whole else ids)
 
 
 @cache

@@ -83,6 +83,21 @@ def test_words_with_punctuation_reuse_their_parts():
     assert len(merged) == 1
 
 
+def test_words_between_runs_of_blanks_and_signs_are_encoded_once():
+    encoder, merged = WordEncoder(TOKENIZER), []
+    merge = encoder.known.merge
+    encoder.known.merge = lambda word: merged.append(word) or merge(word)
+    texts = ["if   reach:\n\t\t  reach-2  ", "", "   (reach)   reach\n", "7 <|endoftext|>   reach", " 中  \u00a0 é's"]
+    assert [ids.tolist() for ids in encoder(texts)] == [
+        WHOLE.encode(text, add_special_tokens=False).ids for text in texts]
+    assert merged.count("Ġreach") == 1
+
+
+def test_range_coder_keeps_rare_and_frequent_ids():
+    ids = np.minimum(np.random.default_rng(1).zipf(1.2, range_coder.BLOCK_IDS + 300_000), 60_000).astype(np.uint32)
+    assert np.array_equal(np.concatenate(list(range_coder.decode(range_coder.encode(ids)))), ids)
+
+
 ENCODER, WHOLE = WordEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
 
 
